@@ -88,3 +88,99 @@ def pivot_departures(spark: SparkSession, folder: str) -> DataFrame:
 def coverage_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Timetable keys with no plan parameters or no profile at all."""
     return S.coverage_violations(_departures(spark, folder), _plan(spark, folder))
+
+
+def assign_period_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Each 10-minute fleet slot labelled with every named period containing it."""
+    from omnibus.operators.intervals import assign_periods, period_table
+    f = fleet_by_slot(spark, folder)
+    p = period_table(read_table(spark, folder, "period_ranges"))
+    return assign_periods(f, p, "slot_sod").select(
+        "plan_date", *K, "slot_sod", "period", "fleet").distinct()
+
+
+def plan_dashboard(spark: SparkSession, folder: str, check: bool = False) -> DataFrame:
+    """Trips, fleet, half-hour fleet, capacity, departures and their crosstabs.
+
+    Each table is written under a fresh folder and read back, so later tables
+    start from stored results rather than recomputing the trips. With
+    ``check`` the run fails first, listing keys without any plan row; the
+    coverage report is written either way.
+    """
+    import os
+    from omnibus.sources.store import new_output_dir, write_table
+    out = new_output_dir(spark, "dashboard")
+    departures, plan = _departures(spark, folder), _plan(spark, folder)
+    violations_path = os.path.join(out, "coverage_violations")
+    write_table(S.coverage_violations(departures, plan), violations_path)
+    if check:
+        S.check_coverage(spark.read.parquet(violations_path))
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        path = os.path.join(out, name)
+        write_table(df, path)
+        return spark.read.parquet(path)
+
+    trips = stored("planned_trips", S.planned_trips(departures, plan))
+    fleet = stored("fleet", S.fleet_by_slot(trips))
+    stored("fleet_half_hour", S.fleet_by_half_hour(fleet))
+    shares = stored("capacity_shares", S.capacity_shares(fleet, plan))
+    stored("capacity", shares.groupBy("plan_date", F.upper("service").alias("service"),
+                                      "direction", "day_type", "slot_sod")
+           .agg(F.sum("capacity").alias("capacity")))
+    counts = stored("departures", S.departures_by_slot(departures))
+    stored("fleet_pivot", S.pivot_fleet(fleet))
+    stored("capacity_pivot", S.pivot_capacity(shares))
+    stored("departures_pivot", S.pivot_departures(counts))
+    return _by_key(fleet, "slot_sod", "fleet")
+
+
+def fleet_departures_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fleet and departures labelled with operator and named period.
+
+    Fails when a service is missing from the service dictionary. Writes the
+    half-hour departures with operator and period, the 10-minute departures
+    with operator only and the half-hour fleet; returns the labelled fleet.
+    """
+    import os
+    from omnibus.operators.intervals import period_table
+    from omnibus.sources.store import new_output_dir, write_table
+    out = new_output_dir(spark, "fleet_report")
+    codes = read_table(spark, folder, "service_codes")
+    departures = _departures(spark, folder)
+    S.check_services(departures, codes)
+    periods = period_table(read_table(spark, folder, "period_ranges"))
+    fleet_path = os.path.join(out, "fleet")
+    write_table(_by_key(S.fleet_by_slot(S.planned_trips(departures, _plan(spark, folder))),
+                        "slot_sod", "fleet"), fleet_path)
+    fleet = spark.read.parquet(fleet_path)
+    write_table(S.labelled_report(S.departures_by_half_hour(departures), codes, periods,
+                                  "half_hour_sod"), os.path.join(out, "departures_half_hour"))
+    write_table(S.labelled_report(S.departures_by_slot(departures), codes, None, "slot_sod"),
+                os.path.join(out, "departures_slot"))
+    hh = fleet.withColumn("half_hour_sod", F.col("slot_sod") - F.col("slot_sod") % 1800) \
+        .groupBy("plan_date", *K, "half_hour_sod").agg(F.sum("fleet").cast("long").alias("fleet"))
+    write_table(hh, os.path.join(out, "fleet_half_hour"))
+    return S.labelled_report(fleet, codes, periods, "slot_sod").select(
+        "plan_date", "service", "direction", "day_type", "slot", "unit", "period", "fleet")
+
+
+def materialize(spark: SparkSession, folder: str, path: str | None = None,
+                reuse: bool = False) -> DataFrame:
+    """Planned trips stored as a named table; with ``reuse`` a stored table is read back."""
+    import os
+    from omnibus.sources.store import materialize as _materialize, new_output_dir
+    target = path or os.path.join(new_output_dir(spark, "materialize"), "planned_trips")
+    stored = _materialize(spark, lambda: _trips(spark, folder), target, reuse)
+    return stored.select("plan_date", *K, "start_sod", "bus_type", "duration_min", "end_sod")
+
+
+def write_delimited(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip log written as ';'-separated Latin-1 text with decimal commas, read back."""
+    import os
+    from omnibus.sources.delimited import read_delimited, write_delimited as _write
+    from omnibus.sources.store import new_output_dir
+    path = os.path.join(new_output_dir(spark, "delimited"), "observed_trips")
+    _write(read_table(spark, folder, "observed_trips"), path)
+    back = read_delimited(spark, path)
+    return back.withColumn("trip_id", F.col("trip_id").cast("long"))
