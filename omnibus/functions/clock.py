@@ -14,37 +14,36 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
 
-# h:mm or h:mm:ss with one or two hour digits.
-_CLOCK = r"^(\d{1,2}):(\d{2})(?::(\d{2}))?$"
-# Durations: any number of hours, then minutes and seconds.
-_DURATION = r"^(\d+):(\d{1,2}):(\d{1,2})$"
+# Clock times: H:MM or H:MM:SS, hour 0-23, minutes and seconds 00-59.
+_CLOCK = r"^([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d)?$"
+# The end-of-day marker accepted where ranges end at midnight.
+_END_OF_DAY = r"^24:00(:00)?$"
+# Durations: any number of hours, then minutes and seconds below 60.
+_DURATION = r"^\d+:[0-5]?\d:[0-5]?\d$"
 # Dates written day first, with '-' or '/' between the parts.
-_DMY_DASH = r"^(\d{1,2})-(\d{1,2})-(\d{4})$"
-_DMY_SLASH = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+_DMY_DASH = r"^\d{1,2}-\d{1,2}-\d{4}$"
+_DMY_SLASH = r"^\d{1,2}/\d{1,2}/\d{4}$"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def clock_to_sod(c, max_sod: int | None = SECONDS_PER_DAY - 1) -> Column:
-    """'HH:MM' or 'HH:MM:SS' text to seconds since midnight.
+def _hms_seconds(parts: Column) -> Column:
+    """Seconds of an array of hour, minute and optional second texts."""
+    sec = F.coalesce(F.try_element_at(parts, F.lit(3)).cast("long"), F.lit(0))
+    return parts[0].cast("long") * 3600 + parts[1].cast("long") * 60 + sec
 
-    Minutes and seconds must be below 60. Values above ``max_sod`` (by
-    default 23:59:59) are null; pass ``max_sod=86400`` to accept the
-    '24:00:00' end-of-day marker.
+
+def clock_to_sod(c, end_of_day: bool = False) -> Column:
+    """'HH:MM' or 'HH:MM:SS' text (00:00 to 23:59:59) to seconds since midnight.
+
+    Anything else is null. With ``end_of_day`` the '24:00:00' marker is
+    accepted as 86400, for ranges that end at midnight.
     """
     t = F.trim(_col(c))
-    ok = t.rlike(_CLOCK)
-    h = F.regexp_extract(t, _CLOCK, 1).cast("int")
-    m = F.regexp_extract(t, _CLOCK, 2).cast("int")
-    s_txt = F.regexp_extract(t, _CLOCK, 3)
-    s = F.when(s_txt == "", F.lit(0)).otherwise(s_txt.cast("int"))
-    sod = h * 3600 + m * 60 + s
-    valid = ok & (m < 60) & (s < 60)
-    if max_sod is not None:
-        valid = valid & (sod <= max_sod)
-    return F.when(valid, sod).cast("int")
+    ok = t.rlike(_CLOCK + "|" + _END_OF_DAY) if end_of_day else t.rlike(_CLOCK)
+    return F.when(ok, _hms_seconds(F.split(t, ":"))).cast("int")
 
 
 def sod_to_hm(c) -> Column:
@@ -64,24 +63,16 @@ def sod_to_hms(c) -> Column:
 def duration_to_seconds(c) -> Column:
     """'h:mm:ss' text to whole seconds; hours may pass 23. Malformed gives null."""
     t = F.trim(_col(c))
-    h = F.regexp_extract(t, _DURATION, 1).cast("long")
-    m = F.regexp_extract(t, _DURATION, 2).cast("long")
-    s = F.regexp_extract(t, _DURATION, 3).cast("long")
-    return F.when(t.rlike(_DURATION) & (m < 60) & (s < 60), h * 3600 + m * 60 + s)
-
-
-def _dmy(t: Column, pattern: str) -> Column:
-    d = F.regexp_extract(t, pattern, 1).cast("int")
-    m = F.regexp_extract(t, pattern, 2).cast("int")
-    y = F.regexp_extract(t, pattern, 3).cast("int")
-    ts = F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(t.rlike(pattern), F.to_date(ts))
+    return F.when(t.rlike(_DURATION), _hms_seconds(F.split(t, ":")))
 
 
 def parse_day_month_year(c) -> Column:
     """Dates written d-M-yyyy, else d/M/yyyy; invalid calendar dates are null."""
     t = F.trim(_col(c))
-    return F.coalesce(_dmy(t, _DMY_DASH), _dmy(t, _DMY_SLASH))
+    return F.coalesce(
+        F.when(t.rlike(_DMY_DASH), F.try_to_date(t, "d-M-yyyy")),
+        F.when(t.rlike(_DMY_SLASH), F.try_to_date(t, "d/M/yyyy")),
+    )
 
 
 def floor_to(c, step: int) -> Column:

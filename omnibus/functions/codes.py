@@ -55,19 +55,11 @@ def unit_from_file(c) -> Column:
 
 
 def date_from_file(c, layout: str) -> Column:
-    """Date encoded in a file name: layout 'ddMMyyyy' or 'dd_MM_yyyy'."""
-    if layout == "ddMMyyyy":
-        pat = r"(\d{2})(\d{2})(\d{4})\.[A-Za-z]+$"
-    elif layout == "dd_MM_yyyy":
-        pat = r"(\d{2})_(\d{2})_(\d{4})\.[A-Za-z]+$"
-    else:
+    """Date encoded at the end of a file name: layout 'ddMMyyyy' or 'dd_MM_yyyy'."""
+    patterns = {"ddMMyyyy": r"(\d{8})\.[A-Za-z]+$", "dd_MM_yyyy": r"(\d{2}_\d{2}_\d{4})\.[A-Za-z]+$"}
+    if layout not in patterns:
         raise ValueError(f"unknown date layout {layout!r}")
-    name = _col(c)
-    d = F.regexp_extract(name, pat, 1).cast("int")
-    m = F.regexp_extract(name, pat, 2).cast("int")
-    y = F.regexp_extract(name, pat, 3).cast("int")
-    ts = F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(name.rlike(pat), F.to_date(ts))
+    return F.try_to_date(F.regexp_extract(_col(c), patterns[layout], 1), layout)
 
 
 def plan_key(plan_date, service, direction, period) -> Column:

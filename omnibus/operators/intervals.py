@@ -68,8 +68,8 @@ def period_table(period_ranges: DataFrame) -> DataFrame:
     """
     return period_ranges.select(
         F.col("day_type").cast("int").alias("day_type"),
-        clock_to_sod("start_time", max_sod=86400).alias("start_sod"),
-        clock_to_sod("end_time", max_sod=86400).alias("end_sod"),
+        clock_to_sod("start_time", end_of_day=True).alias("start_sod"),
+        clock_to_sod("end_time", end_of_day=True).alias("end_sod"),
         "period", "period_name", "tracking_period",
     )
 

@@ -37,6 +37,13 @@ def visits_of_batch(raw_pings: DataFrame, zones: DataFrame, min_dwell: int = MIN
     return v.select(*VISIT_COLUMNS)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
 def start_incremental_zone_visits(spark: SparkSession, source: str, zones: DataFrame, out: str,
                                   checkpoint: str, source_format: str = "parquet",
                                   min_dwell: int = MIN_DWELL, halo: float = HALO,
@@ -49,6 +56,10 @@ def start_incremental_zone_visits(spark: SparkSession, source: str, zones: DataF
     the daily feeds). The raw schema is taken from the files already present.
     """
     reader_opts = dict(options or {})
+    if not _is_dir(spark, source):
+        # A single file: watch its folder for files of that name only.
+        source, name = os.path.split(source.rstrip("/"))
+        reader_opts.setdefault("pathGlobFilter", name)
     schema = spark.read.format(source_format).options(**reader_opts).load(source).schema
     reader = spark.readStream.format(source_format).schema(schema).options(**reader_opts)
     if files_per_batch:
@@ -58,8 +69,8 @@ def start_incremental_zone_visits(spark: SparkSession, source: str, zones: DataF
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         visits = visits_of_batch(batch, zones, min_dwell, halo)
-        # Feed files of the batch that produced no visit still get their
-        # previous output cleared, so a replay or a change of input is exact.
+        # Only the feed files of this batch are replaced, so replaying a
+        # batch after a failure rewrites the same partitions.
         (visits.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("source_file").parquet(out))
