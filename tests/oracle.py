@@ -22,8 +22,10 @@ def run_sql(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if hasattr(v, "item") and not hasattr(v, "isoformat"):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return None
