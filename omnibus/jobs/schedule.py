@@ -22,6 +22,19 @@ def _plan(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_plan_params(read_table(spark, folder, "plan_params"))
 
 
+def _stored_inputs(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Typed departures and plan written once under ``out`` and read back, so the
+    reports' many tables parse the source text once."""
+    import os
+    from omnibus.sources.store import write_table
+    stored = []
+    for name, df in (("departures", _departures(spark, folder)), ("plan", _plan(spark, folder))):
+        path = os.path.join(out, "inputs", name)
+        write_table(df, path)
+        stored.append(spark.read.parquet(path))
+    return stored[0], stored[1]
+
+
 def _trips(spark: SparkSession, folder: str) -> DataFrame:
     return S.planned_trips(_departures(spark, folder), _plan(spark, folder))
 
@@ -110,7 +123,7 @@ def plan_dashboard(spark: SparkSession, folder: str, check: bool = False) -> Dat
     import os
     from omnibus.sources.store import new_output_dir, write_table
     out = new_output_dir(spark, "dashboard")
-    departures, plan = _departures(spark, folder), _plan(spark, folder)
+    departures, plan = _stored_inputs(spark, folder, out)
     violations_path = os.path.join(out, "coverage_violations")
     write_table(S.coverage_violations(departures, plan), violations_path)
     if check:
@@ -147,11 +160,11 @@ def fleet_departures_report(spark: SparkSession, folder: str) -> DataFrame:
     from omnibus.sources.store import new_output_dir, write_table
     out = new_output_dir(spark, "fleet_report")
     codes = read_table(spark, folder, "service_codes")
-    departures = _departures(spark, folder)
+    departures, plan = _stored_inputs(spark, folder, out)
     S.check_services(departures, codes)
     periods = period_table(read_table(spark, folder, "period_ranges"))
     fleet_path = os.path.join(out, "fleet")
-    write_table(_by_key(S.fleet_by_slot(S.planned_trips(departures, _plan(spark, folder))),
+    write_table(_by_key(S.fleet_by_slot(S.planned_trips(departures, plan)),
                         "slot_sod", "fleet"), fleet_path)
     fleet = spark.read.parquet(fleet_path)
     write_table(S.labelled_report(S.departures_by_half_hour(departures), codes, periods,

@@ -116,14 +116,22 @@ def zone_dwell_report(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select(*REPORT_COLUMNS)
 
 
+def _stored_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The visit report written once under the shared folder and read back, so
+    the occupancy bounds and counts do not compute the visits twice."""
+    path = os.path.join(new_output_dir(spark, "zone_visits"), "visits")
+    write_table(_report(spark, folder), path)
+    return spark.read.parquet(path)
+
+
 def zone_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """Buses dwelling per zone, entry operator, service and 15-minute instant."""
-    return Z.zone_occupancy(_report(spark, folder))
+    return Z.zone_occupancy(_stored_report(spark, folder))
 
 
 def zone_occupancy_by_unit(spark: SparkSession, folder: str) -> DataFrame:
     """Zone occupancy summed over services."""
-    return Z.zone_occupancy_by_unit(Z.zone_occupancy(_report(spark, folder))).select(
+    return Z.zone_occupancy_by_unit(Z.zone_occupancy(_stored_report(spark, folder))).select(
         "zone", "unit", "instant", "day", "buses")
 
 

@@ -39,10 +39,12 @@ def zone_visits(pings: DataFrame, zones: DataFrame, min_dwell: int = MIN_DWELL,
     Carries ``entry_s``/``exit_s`` (wall-clock epoch seconds) for later steps.
     """
     keys = ["zone", "plate"] + ([split_by] if split_by else [])
+    # Exact repeated pings sort next to each other with the same flag, so they
+    # never start, end or split a run: counting them once needs no shuffle.
     flagged = pings_in_zone(
         pings.select("plate", "lat", "lon", "route", "ts_s", *([split_by] if split_by else [])),
         zones, halo,
-    ).dropDuplicates([*keys, "ts_s", "lat", "lon", "route"])
+    )
     runs = flagged_runs(flagged, keys, max_gap=max_gap)
     out = runs.select(
         *keys,

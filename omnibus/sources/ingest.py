@@ -105,25 +105,25 @@ def ingest_plan_params(raw: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------------ pings
-def _pings_parsed(raw: DataFrame) -> DataFrame:
-    g = F.trim(F.col("gps_time"))
+def _gps_parts(g: Column) -> list[Column]:
+    """Year, month, day, hour, minute and second of 'yyyyMMddHHmmss' text."""
+    return [F.substring(g, i, n).try_cast("int")
+            for i, n in ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2))]
 
-    def part(start: int, length: int) -> Column:
-        return F.substring(g, start, length).cast("int")
 
-    y, mo, d, h, mi, s = part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), part(13, 2)
-    ts = F.when(
-        g.rlike(r"^\d{14}$") & (s < 60),
-        F.try_make_timestamp_ntz(y, mo, d, h, mi, s),
-    )
-    lat_t, lon_t = F.trim(F.col("lat")), F.trim(F.col("lon"))
-    return raw.select(
-        "*",
-        ts.alias("_ts"),
-        F.when(lat_t.rlike(DECIMAL), lat_t.cast("double")).alias("_lat"),
-        F.when(lon_t.rlike(DECIMAL), lon_t.cast("double")).alias("_lon"),
-        (F.unix_date(F.to_date(ts)).cast("long") * 86400 + h * 3600 + mi * 60 + s).alias("_ts_s"),
-    )
+def _gps_ts(g: Column) -> Column:
+    y, mo, d, h, mi, s = _gps_parts(g)
+    # Seconds of 60 would roll over into the next minute, so they are refused.
+    return F.when(s < 60, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+
+
+def _ping_checks() -> tuple[Column, Column, Column]:
+    """Validity of gps_time, lat and lon, each on the raw text."""
+    g = F.trim(F.col("gps_time"))
+    ok_ts = g.rlike(r"^\d{14}$") & _gps_ts(g).isNotNull()
+    # A null field fails its check rather than leaving it undecided.
+    return tuple(F.coalesce(ok, F.lit(False)) for ok in (
+        ok_ts, F.trim(F.col("lat")).rlike(DECIMAL), F.trim(F.col("lon")).rlike(DECIMAL)))
 
 
 def ingest_pings(raw: DataFrame, with_epoch: bool = False) -> DataFrame:
@@ -131,30 +131,33 @@ def ingest_pings(raw: DataFrame, with_epoch: bool = False) -> DataFrame:
 
     ``ping_id`` is a 64-bit hash of the raw row content, equal for identical
     rows. With ``with_epoch`` a ``ts_s`` column holds the wall-clock epoch
-    seconds used by the dwell arithmetic.
+    seconds used by the dwell arithmetic. Rows are checked on the raw text
+    first and converted after, so each conversion runs once per kept row.
     """
-    p = _pings_parsed(raw)
+    ok_ts, ok_lat, ok_lon = _ping_checks()
+    g = F.trim(F.col("gps_time"))
     cols = [
-        clean_plate("plate").alias("plate"), F.col("_lat").alias("lat"),
-        F.col("_lon").alias("lon"), F.col("_ts").alias("ts"), "route", "source_file",
+        clean_plate("plate").alias("plate"), F.trim(F.col("lat")).cast("double").alias("lat"),
+        F.trim(F.col("lon")).cast("double").alias("lon"), _gps_ts(g).alias("ts"), "route",
+        "source_file",
         F.xxhash64("plate", "lat", "lon", "gps_time", "route", "source_file").alias("ping_id"),
     ]
     if with_epoch:
-        cols.append(F.col("_ts_s").alias("ts_s"))
-    return p.where(
-        F.col("_ts").isNotNull() & F.col("_lat").isNotNull() & F.col("_lon").isNotNull()
-    ).select(*cols)
+        y, mo, d, h, mi, s = _gps_parts(g)
+        day = F.unix_date(F.make_date(y, mo, d)).cast("long")
+        cols.append((day * 86400 + h * 3600 + mi * 60 + s).alias("ts_s"))
+    return raw.where(ok_ts & ok_lat & ok_lon).select(*cols)
 
 
 def ping_rejects(raw: DataFrame) -> DataFrame:
     """Raw pings that ``ingest_pings`` drops, with the first failing field as reason."""
-    p = _pings_parsed(raw)
+    ok_ts, ok_lat, ok_lon = _ping_checks()
     reason = (
-        F.when(F.col("_ts").isNull(), F.lit("unparsable gps_time"))
-        .when(F.col("_lat").isNull(), F.lit("unparsable lat"))
-        .when(F.col("_lon").isNull(), F.lit("unparsable lon"))
+        F.when(~ok_ts, F.lit("unparsable gps_time"))
+        .when(~ok_lat, F.lit("unparsable lat"))
+        .when(~ok_lon, F.lit("unparsable lon"))
     )
-    return p.select(
+    return raw.select(
         "plate", "lat", "lon", "gps_time", "route", "source_file", reason.alias("reason")
     ).where(F.col("reason").isNotNull())
 
