@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from omnibus.functions.clock import epoch_to_ntz
+from omnibus.operators.ranking import dense_rank_all
 from omnibus.operators.runs import flagged_runs
 from omnibus.operators.sizing import broadcast_if_small
 from omnibus.operators.spatial import HALO, pings_in_zone
@@ -65,13 +66,12 @@ def distinct_visits(visits: DataFrame) -> DataFrame:
 def number_vehicles_and_visits(visits: DataFrame) -> DataFrame:
     """Number plates from 1 in ascending byte order, and visits from 1 per plate.
 
-    Ranking runs over the distinct plates only (one row per bus, bounded by
-    the fleet), then joins back; visits are numbered per plate by entry time,
+    Ranking runs over the distinct plates only, range-partitioned so no task
+    holds them all, then joins back; visits are numbered per plate by entry time,
     then zone.
     """
     v = distinct_visits(visits)
-    plates = v.select("plate").distinct().withColumn(
-        "vehicle_no", F.row_number().over(Window.orderBy("plate")))
+    plates = dense_rank_all(v, "plate", "vehicle_no")
     w = Window.partitionBy("plate").orderBy("entry_ts", "zone")
     return v.join(plates, "plate").withColumn("visit_no", F.row_number().over(w))
 

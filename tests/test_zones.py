@@ -151,3 +151,13 @@ def test_visits_by_file_and_dwell(spark):
     # ignored and ping 4 continues the run. f2: one 6-minute visit, too short.
     assert [(r.source_file, r.dwell_s) for r in v] == [("f1", 1440)]
     assert Z.zone_visits(pings, zones_df(spark), min_dwell=300).count() == 2
+
+
+def test_dense_rank_all_matches_sorted_order(spark):
+    from omnibus.operators.ranking import dense_rank_all
+    rng = random.Random(11)
+    plates = [f"P{rng.randint(0, 400):04d}" for _ in range(2000)] + [None]
+    df = spark.createDataFrame([(p,) for p in plates], "plate string")
+    got = sorted((r.plate, r.vehicle_no) for r in dense_rank_all(df, "plate", "vehicle_no", 5).collect())
+    want = [(p, i + 1) for i, p in enumerate(sorted({p for p in plates if p is not None}))]
+    assert got == want
