@@ -26,13 +26,17 @@ BLOCKS = [f"d{d}_{b}_{s}" for d in (1, 2, 3) for b in ("day", "night") for s in
 
 
 def unified_timetable(flat: DataFrame, wide: DataFrame | None = None) -> DataFrame:
-    """Union by column name of flat and (already unpivoted) wide departures,
-    rows with any null dropped; repeated departures stay."""
+    """Union by column name of flat and wide departures, rows with a null in
+    any field dropped; repeated departures stay.
+
+    ``wide`` is ``unpivot_wide_timetable`` output; its rows have no source
+    row number, which is therefore not required to be present.
+    """
     u = flat.select(*UNIFIED_COLUMNS)
     if wide is not None:
         u = u.unionByName(wide.select(*[c for c in UNIFIED_COLUMNS if c in wide.columns]),
                           allowMissingColumns=True)
-    return u.dropna()
+    return u.dropna(subset=[c for c in UNIFIED_COLUMNS if c != "source_row"])
 
 
 def service_catalog(departures: DataFrame, valid_from, valid_to) -> DataFrame:
@@ -80,3 +84,31 @@ def wide_timetable(converted: DataFrame) -> DataFrame:
     with ``<block>_time`` and ``<block>_bus`` columns (null past a block's end)."""
     return converted.groupBy("unit", "service", "public_code", "n").pivot("block", BLOCKS).agg(
         F.first("start_time").alias("time"), F.first("bus_type").alias("bus"))
+
+
+def unpivot_wide_timetable(wide: DataFrame) -> DataFrame:
+    """Wide timetable rows back to one row per listed departure.
+
+    ``wide`` has ``unit``, ``service`` and, per block, ``<block>_time``
+    ('HH:MM:SS') and ``<block>_bus`` columns, as ``wide_timetable`` writes
+    them. Each (time, bus type) pair with a time becomes a row with the
+    block's day type, band and direction; ``n`` keeps the listing position.
+    This is how the wide layout joins the flat one in ``unified_timetable``.
+    """
+    from omnibus.functions.clock import clock_to_sod
+    pairs = F.array(*[
+        F.struct(F.lit(b).alias("block"), F.col(f"{b}_time").alias("start_time"),
+                 F.col(f"{b}_bus").alias("bus_type"))
+        for b in BLOCKS if f"{b}_time" in wide.columns
+    ])
+    keep = [c for c in ("unit", "service", "n") if c in wide.columns]
+    rows = wide.select(*keep, F.explode(pairs).alias("_p")).where(F.col("_p.start_time").isNotNull())
+    block = F.col("_p.block")
+    return rows.select(
+        *keep, block.alias("block"),
+        F.substring(block, 2, 1).cast("int").alias("day_type"),
+        F.when(F.split(block, "_")[2] == "I", F.lit(1)).otherwise(F.lit(2)).alias("direction"),
+        F.split(block, "_")[1].alias("band"),
+        clock_to_sod(F.col("_p.start_time")).alias("start_sod"),
+        F.col("_p.bus_type").alias("bus_type"),
+    )
