@@ -86,5 +86,11 @@ def ingest_daily_registry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_observed_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed trip log (rows with unparsable dates left out)."""
-    return _observed(read_table(spark, folder, "observed_trips"))
+    """Typed trip log; rows with unparsable dates are written to quarantine
+    under the shared folder and left out."""
+    import os
+    from omnibus.sources.ingest import observed_trip_rejects
+    from omnibus.sources.store import new_output_dir, write_table
+    raw = read_table(spark, folder, "observed_trips")
+    write_table(observed_trip_rejects(raw), os.path.join(new_output_dir(spark, "trip_log"), "rejects"))
+    return _observed(raw)
