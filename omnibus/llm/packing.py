@@ -14,6 +14,7 @@ import struct
 import unicodedata
 import zlib
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from omnibus.sources.tables import read_table
 CAPACITY = 2048
 #: Pieces of one length are numbered in this many parts.
 CELLS = 256
-#: Words whose ids a worker keeps at a time.
+#: Words whose ids a worker keeps; those of further words are worked out each time.
 CACHED_WORDS = 1_000_000
 
 
@@ -46,24 +47,31 @@ class WordIds(dict):
         self.level = ByteLevel(add_prefix_space=False, use_regex=False)
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        low = word.lower()
-        if low.isalpha() and (low.isascii() or unicodedata.is_normalized("NFC", word) and "Σ" not in word):
-            if low != word:
-                ids = self[low]
-            else:
-                letters = low if low.isascii() else self.level.pre_tokenize_str(low)[0][0]
-                tokens = self.model.tokenize(letters)
-                ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-        elif word[-1:] in (".", ",") and low[:-1].isalpha():
+        if word.isalpha() and word.islower() and (word.isascii() or unicodedata.is_normalized("NFC", word)):
+            letters = word if word.isascii() else self.level.pre_tokenize_str(word)[0][0]
+            tokens = [t.id for t in self.model.tokenize(letters)]
+            ids = struct.pack(f"<{len(tokens)}I", *tokens)
+        elif word[-1:] in (".", ",") and word[:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         else:
             tokens = self.tokenizer.encode(word, add_special_tokens=False).ids
             ids = struct.pack(f"<{len(tokens)}I", *tokens)
-        self[word] = ids
+        if len(self) < CACHED_WORDS:  # frequent words come early
+            self[word] = ids
         return ids
 
+    def of_text(self, text: str) -> bytes:
+        """The ids of a whole text. The vocabulary is lower-case, so letters are lowered at once."""
+        if unicodedata.is_normalized("NFC", text):
+            text = text.replace("Σ", "σ").lower()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+@lru_cache(maxsize=1)
+def worker_ids(vocabulary: str) -> WordIds:
+    """One for each worker process, which runs many tasks."""
+    return WordIds(vocabulary)
+
 
 def cut_pieces(ids: bytes, capacity: int) -> list[tuple[int, int, int]]:
     """(start, length, CRC-32) of each piece of at most ``capacity`` 32-bit ids."""
@@ -78,11 +86,10 @@ def token_pieces(docs: DataFrame, key: str, text: str, vocabulary: str, capacity
     of length 1. ``vocabulary`` is the content of a ``tokenizers`` file.
     """
     def build():
-        words = WordIds(vocabulary)
-        get, end = words.__getitem__, struct.pack("<I", 0)
+        words, end = worker_ids(vocabulary), struct.pack("<I", 0)
 
         def pieces(data: bytes):
-            ids = b"".join(map(get, data.decode("utf-8", "replace").replace("\n", " ").split(" "))) + end
+            ids = words.of_text(data.decode("utf-8", "replace")) + end
             return [{"start": a, "length": b, "ids_crc32": c} for a, b, c in cut_pieces(ids, capacity)]
         return pieces
 

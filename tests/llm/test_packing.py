@@ -14,7 +14,7 @@ def test_word_ids_equal_the_whole_tokenizer(spark, small):
     texts = [r.text for r in spark.read.parquet(f"{small}/documents.parquet").select("text").collect()]
     texts += ["It's 12.5% ÀÉ éá İstanbul ΟΔΟΣ straße, ﬁn. ...,\tx\x1cy z　日本語", "", "  ", "." * 9]
     for text in texts:
-        got = b"".join(words[w] for w in text.replace("\n", " ").split(" "))
+        got = words.of_text(text)
         assert np.frombuffer(got, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
