@@ -23,7 +23,8 @@ from omnibus.sources.tables import read_table
 PERMUTATIONS = 160
 #: Chance that two texts at the very threshold share no band.
 MISSED = 1e-5
-#: Comparisons in a bucket and round, from the first round on; the number of pivots then grows fourfold each round.
+#: The first round has one pivot in each bucket. Later ones have as many as make this number of comparisons
+#: in a bucket, or four times those of the round before.
 BUCKET_PAIRS = 512
 MULTIPLIERS = np.random.default_rng(17).integers(0, 1 << 63, 2 * PERMUTATIONS, dtype=np.uint64) | np.uint64(1)
 
@@ -125,7 +126,7 @@ def _pairs(members: DataFrame, labels: DataFrame | None, turn: int) -> tuple[Dat
                                         "before": F.sum("n").over(of.orderBy("n", "least").rowsBetween(Window.unboundedPreceding, -1))})
                     .where("groups > 1").select("bucket", "component", "n", "all", F.coalesce("before", F.lit(0)).alias("before")), "groups")
     members = members.join(groups, ["bucket", "component"])
-    wanted = F.greatest(F.lit(4 ** turn), F.floor(F.lit(BUCKET_PAIRS) / F.col("all")))
+    wanted = F.greatest(F.lit(4 ** turn), F.floor(F.lit(BUCKET_PAIRS) / F.col("all"))) if turn else F.lit(1)
     near = members.where(F.col("before") < wanted)  # groups that may hold pivots
     rank = F.row_number().over(Window.partitionBy("bucket", "component").orderBy("node"))
     pivots = stored(near.withColumn("rank", F.col("before") + rank).where(F.col("rank") <= wanted)
