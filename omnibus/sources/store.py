@@ -1,12 +1,15 @@
 """Result tables on shared storage.
 
-Results and lineage cuts live under the folder the cluster names in
-``spark.checkpoint.dir`` (or the SparkContext checkpoint folder), which every
-executor can reach. Nothing is written to a machine-local temporary folder.
+Intermediate tables live under the folder the cluster names in
+``spark.checkpoint.dir`` (or the SparkContext checkpoint folder), and without
+one in the warehouse folder. Named results that later applications find again
+live in the warehouse folder. Nothing is written to a machine-local temporary
+folder.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -14,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when none is configured."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir)"
-        )
-    return d
+    """The shared checkpoint folder, or the warehouse folder when none is configured."""
+    return (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+            or spark.conf.get("spark.sql.warehouse.dir"))
+
+
+def named_output_dir(spark: SparkSession, name: str, *settings: object) -> str:
+    """The warehouse folder of result ``name`` for these settings, the same in every application."""
+    key = hashlib.sha256(repr(settings).encode()).hexdigest()[:12]
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "omnibus", f"{name}-{key}")
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
@@ -36,12 +41,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder is stored at ``path``; a store that cannot be read is an error."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a committed Parquet table is stored at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
 def materialize(spark: SparkSession, compute, path: str, reuse: bool = False) -> DataFrame:

@@ -2,11 +2,10 @@
 
 A file-source stream reads the raw ping feeds; Spark's checkpoint records
 which files each micro-batch took, so a restarted run resumes after the last
-committed batch and a run with no new files adds nothing. Every micro-batch
-holds whole feed files, and visits never span feed files, so each batch's
-visits are final: they are computed with the batch job and written with
-dynamic partition overwrite by ``source_file``. A batch that is replayed
-after a failure replaces its own partitions instead of adding duplicates.
+committed batch and a run with no new files adds nothing. Each batch's raw
+pings are kept by feed file and batch, so a replayed batch replaces its own.
+Visits never span feed files: those of every feed that a batch touches are
+worked out again from all its pings and replace the feed's stored visits.
 
 Parameters that change the visits (zones, halo, minimum dwell) belong to one
 output: run other parameters against another output and checkpoint.
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from omnibus.operators.spatial import HALO, build_zones
 from omnibus.plans.zones import MIN_DWELL, zone_visits
 from omnibus.sources.ingest import ingest_pings
-from omnibus.sources.store import new_output_dir
+from omnibus.sources.store import named_output_dir, path_exists
 from omnibus.sources.tables import read_table, table_path
 
 VISIT_COLUMNS = ["source_file", "zone", "plate", "entry_ts", "exit_ts", "dwell_s",
@@ -52,8 +51,9 @@ def start_incremental_zone_visits(spark: SparkSession, source: str, zones: DataF
 
     ``trigger(availableNow=True)``: every file present at start is processed,
     in batches of at most ``files_per_batch`` files, then the query stops.
-    Each physical file must hold whole feed files (one feed file per file in
-    the daily feeds). The raw schema is taken from the files already present.
+    A feed may lie in several physical files that arrive at different times.
+    Raw pings are kept in ``<out>_pings``. The raw schema is taken from the
+    files already present.
     """
     reader_opts = dict(options or {})
     if not _is_dir(spark, source):
@@ -68,9 +68,13 @@ def start_incremental_zone_visits(spark: SparkSession, source: str, zones: DataF
     zones = zones.cache()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        visits = visits_of_batch(batch, zones, min_dwell, halo)
-        # Only the feed files of this batch are replaced, so replaying a
-        # batch after a failure rewrites the same partitions.
+        (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("source_file", "batch").parquet(f"{out}_pings"))
+        feeds = batch.select("source_file").distinct()
+        pings = spark.read.schema(schema).parquet(f"{out}_pings").join(feeds, "source_file", "left_semi")
+        # A row without a zone marks each feed, so that one left without visits is replaced too.
+        visits = visits_of_batch(pings, zones, min_dwell, halo).unionByName(feeds, allowMissingColumns=True)
         (visits.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("source_file").parquet(out))
@@ -95,9 +99,7 @@ def read_visits(spark: SparkSession, out: str) -> DataFrame:
     from pyspark.sql.types import (
         LongType, StringType, StructField, StructType, TimestampNTZType,
     )
-    try:
-        stored = spark.read.parquet(out)
-    except Exception:
+    if not path_exists(spark, out):
         schema = StructType([
             StructField("source_file", StringType()), StructField("zone", LongType()),
             StructField("plate", StringType()), StructField("entry_ts", TimestampNTZType()),
@@ -105,19 +107,20 @@ def read_visits(spark: SparkSession, out: str) -> DataFrame:
             StructField("entry_route", StringType()), StructField("exit_route", StringType()),
         ])
         return spark.createDataFrame([], schema)
-    return stored.select(*VISIT_COLUMNS)
+    return spark.read.parquet(out).where("zone is not null").select(*VISIT_COLUMNS)
 
 
-def incremental_zone_visits_job(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_zone_visits_job(spark: SparkSession, folder: str, out: str | None = None,
+                                checkpoint: str | None = None) -> DataFrame:
     """Zone visits of every ping feed in ``folder`` processed as a stream of files.
 
-    Output and checkpoint live in a fresh folder under the shared folder; a
-    second run against the same output and checkpoint would add nothing.
+    Output and checkpoint default to a warehouse folder that belongs to
+    ``folder`` and the visit settings, so a later run takes only new files.
     """
-    base = new_output_dir(spark, "incremental_zone_visits")
+    base = named_output_dir(spark, "incremental_zone_visits", folder, MIN_DWELL, HALO)
     zones = build_zones(read_table(spark, folder, "zone_vertices"))
     source = table_path(folder, "gps_pings")
-    out = os.path.join(base, "visits")
-    ckpt = os.path.join(base, "checkpoint")
+    out = out or os.path.join(base, "visits")
+    ckpt = checkpoint or os.path.join(base, "checkpoint")
     return run_incremental_zone_visits(spark, source, zones, out, ckpt).withColumn(
         "zone", F.col("zone").cast("long"))
