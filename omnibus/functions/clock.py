@@ -49,15 +49,15 @@ def clock_to_sod(c, end_of_day: bool = False) -> Column:
 def sod_to_hm(c) -> Column:
     """Seconds since midnight to zero-padded 'HH:mm'."""
     s = _col(c)
-    return F.format_string("%02d:%02d", F.floor(s / 3600), F.floor((s % 3600) / 60))
+    return F.when(s.isNotNull(), F.format_string("%02d:%02d", F.floor(s / 3600), F.floor((s % 3600) / 60)))
 
 
 def sod_to_hms(c) -> Column:
     """Seconds since midnight to zero-padded 'HH:mm:ss'."""
     s = _col(c)
-    return F.format_string(
+    return F.when(s.isNotNull(), F.format_string(
         "%02d:%02d:%02d", F.floor(s / 3600), F.floor((s % 3600) / 60), s % 60
-    )
+    ))
 
 
 def duration_to_seconds(c) -> Column:

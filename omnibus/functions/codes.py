@@ -45,7 +45,7 @@ def period_number(c, width: int | None = None) -> Column:
     t = F.trim(_col(c))
     if width is not None:
         t = F.trim(F.substring(t, 1, width))
-    return F.when(t.rlike(r"^\d+$"), t.cast("int"))
+    return F.when(t.rlike(r"^\d+$"), t.try_cast("int"))
 
 
 def unit_from_file(c) -> Column:

@@ -131,10 +131,11 @@ def empty_trips_report(spark: SparkSession, folder: str, check: bool = False,
     """
     out = new_output_dir(spark, "empty_trips")
     eligible_path = os.path.join(out, "eligible")
-    write_table(_eligible(spark, folder), eligible_path)
-    eligible = spark.read.parquet(eligible_path)
+    eligible = _eligible(spark, folder)
     if check:
         E.check_planned_distance(eligible)
+    write_table(eligible, eligible_path)
+    eligible = spark.read.parquet(eligible_path)
     write_table(E.seat_km_by_half_month(eligible), os.path.join(out, "seat_km"))
     matches = E.match_trips(eligible, _observed(spark, folder), near_midnight=near_midnight)
     write_table(E.trips_to_remove(matches), os.path.join(out, "trips_to_remove"))

@@ -182,8 +182,8 @@ def materialize(spark: SparkSession, folder: str, path: str | None = None,
                 reuse: bool = False) -> DataFrame:
     """Planned trips stored as a named table; with ``reuse`` a stored table is read back."""
     import os
-    from omnibus.sources.store import materialize as _materialize, new_output_dir
-    target = path or os.path.join(new_output_dir(spark, "materialize"), "planned_trips")
+    from omnibus.sources.store import materialize as _materialize, named_output_dir
+    target = path or os.path.join(named_output_dir(spark, "materialize", folder), "planned_trips")
     stored = _materialize(spark, lambda: _trips(spark, folder), target, reuse)
     return stored.select("plan_date", *K, "start_sod", "bus_type", "duration_min", "end_sod")
 

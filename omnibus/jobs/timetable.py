@@ -48,7 +48,7 @@ def convert_timetable(spark: SparkSession, folder: str) -> DataFrame:
     out = os.path.join(new_output_dir(spark, "wide_timetable"), "blocks")
     t = TT.convert_timetable(_ingest(_raw(spark, folder)), read_table(spark, folder, "service_codes"))
     write_table(t, out, ["unit"])
-    return spark.read.parquet(out).select(
+    return spark.read.schema(t.schema).parquet(out).select(
         "unit", "service", "public_code", "n", "block", "start_time", "bus_type")
 
 
@@ -69,3 +69,20 @@ def decode_labels(spark: SparkSession, folder: str) -> DataFrame:
     from omnibus.functions.labels import decode_labels as _decode
     return _decode(_ingest(_raw(spark, folder))).select(
         "source_row", "dir_report", "dir_short", "dir_long", "day_label")
+
+
+def unpivot_wide_timetable(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed departures from timetable files that list them side by side in twelve pairs."""
+    from omnibus.functions.clock import clock_to_sod
+    from omnibus.functions.codes import date_from_file, unit_from_file
+    pairs = F.array(*[F.struct(F.lit(p).alias("pair"), F.col(f"time_{p}").alias("time"), F.col(f"bus_{p}").alias("bus_type"))
+                      for p in range(1, 13)])
+    clock = r"^(\d{4}-\d{2}-\d{2} )?\d{2}:\d{2}:\d{2}\z"
+    rows = (read_table(spark, folder, "wide_timetables").where(~F.col("sheet").isin("Capacidad", "Capacidades"))
+            .select("source_row", "source_file", F.col("sheet").alias("service"), F.inline(pairs))
+            .where(F.col("bus_type").isNotNull() & F.col("time").rlike(clock)))
+    return rows.select(
+        "source_row", "pair", unit_from_file("source_file").alias("unit"), date_from_file("source_file", "ddMMyyyy").alias("plan_date"),
+        "service", F.when(F.col("pair") % 2 == 1, 1).otherwise(2).alias("direction"),
+        F.ceil(F.col("pair") / 4).cast("int").alias("day_type"), clock_to_sod(F.substring("time", -8, 8)).alias("start_sod"),
+        "bus_type").where("start_sod is not null")

@@ -138,3 +138,15 @@ def zone_occupancy_by_unit(spark: SparkSession, folder: str) -> DataFrame:
 def zone_dwell_by_unit(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct dwell records per zone and exit operator."""
     return Z.zone_dwell_by_unit(_report(spark, folder))
+
+
+def ping_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Faulty GPS rows per feed file and field, next to the number of all rows of the file."""
+    plain = lambda c: F.coalesce(F.col(c).rlike(r"^[+-]?\d+(\.\d+)?\z"), F.lit(False))
+    time = F.col("gps_time").rlike(r"^\d{14}\z") & F.try_to_timestamp("gps_time", F.lit("yyyyMMddHHmmss")).isNotNull()
+    good = {"lat": plain("lat"), "lon": plain("lon"), "gps_time": F.coalesce(time, F.lit(False))}
+    counts = read_table(spark, folder, "gps_pings").groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("feed_rows"), *[F.count_if(~ok).alias(f) for f, ok in good.items()])
+    faults = F.array(*[F.struct(F.lit(f).alias("reason"), F.col(f).alias("rejected")) for f in good])
+    return counts.select("source_file", "feed_rows", F.inline(faults)).where("rejected > 0").select(
+        "source_file", "reason", "rejected", "feed_rows")

@@ -3,7 +3,8 @@
 ``Window.orderBy(...)`` with no partition key moves every row into one task.
 Here the distinct values are range-partitioned, each partition numbers its
 own rows, and the per-partition counts (one small row per partition) give
-each partition its offset.
+each partition its offset. The partitioned values are stored first, since a
+second evaluation could draw other boundaries.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from omnibus.sources.store import new_output_dir, write_table
+
 
 def dense_rank_all(df: DataFrame, col: str, out: str, partitions: int | None = None) -> DataFrame:
     """Distinct non-null values of ``col`` numbered 1, 2, ... in ascending order."""
@@ -19,7 +22,9 @@ def dense_rank_all(df: DataFrame, col: str, out: str, partitions: int | None = N
     values = (df.select(col).where(F.col(col).isNotNull()).distinct()
               .repartitionByRange(n, col)
               .withColumn("_part", F.spark_partition_id()))
-    values = values.withColumn(
+    path = new_output_dir(spark, "ranges")
+    write_table(values, path)
+    values = spark.read.schema(values.schema).parquet(path).withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(col)))
     counts = values.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(

@@ -167,13 +167,11 @@ def missing_planned_distance(eligible: DataFrame) -> DataFrame:
         "tracking_period")
 
 
-def check_planned_distance(eligible: DataFrame, show: int = 20) -> None:
-    """Raise ``MissingDistanceError`` when any eligible trip lacks a planned distance."""
-    bad = missing_planned_distance(eligible).limit(show).collect()
-    if bad:
-        listed = ", ".join(f"{r.trip_date}/{r.service}/{r.direction}/{r.plate}/{r.start_sod}"
-                           for r in bad)
-        raise MissingDistanceError(f"eligible trips without planned distance: {listed}")
+def check_planned_distance(eligible: DataFrame) -> None:
+    """Raise ``MissingDistanceError`` with the number of eligible trips that lack a planned distance."""
+    n = missing_planned_distance(eligible).count()
+    if n:
+        raise MissingDistanceError(f"{n} eligible trips without planned distance; missing_planned_distance returns them")
 
 
 def match_trips(eligible: DataFrame, observed: DataFrame, tolerance: int = TOLERANCE,

@@ -231,9 +231,9 @@ def coverage_violations(departures: DataFrame, plan: DataFrame) -> DataFrame:
     return no_plan.unionByName(no_profile)
 
 
-def check_coverage(violations: DataFrame, kinds=("plan_params",), show: int = 20) -> None:
-    """Raise ``CoverageError`` listing up to ``show`` violations of the given kinds."""
-    bad = violations.where(F.col("kind").isin(*kinds)).limit(show).collect()
+def check_coverage(violations: DataFrame, kinds=("plan_params",)) -> None:
+    """Raise ``CoverageError`` listing every violation of the given kinds."""
+    bad = violations.where(F.col("kind").isin(*kinds)).collect()
     if bad:
         listed = ", ".join(
             f"{r.plan_date}/{r.service}/{r.direction}/{r.day_type} ({r.kind})" for r in bad)
@@ -260,9 +260,9 @@ def unknown_services(df: DataFrame, service_codes: DataFrame) -> DataFrame:
         service_codes.select("service").distinct(), "service", "left_anti")
 
 
-def check_services(df: DataFrame, service_codes: DataFrame, show: int = 50) -> None:
-    """Raise ``UnknownServiceError`` listing up to ``show`` unknown services."""
-    bad = [r.service for r in unknown_services(df, service_codes).limit(show).collect()]
+def check_services(df: DataFrame, service_codes: DataFrame) -> None:
+    """Raise ``UnknownServiceError`` listing every unknown service."""
+    bad = [r.service for r in unknown_services(df, service_codes).collect()]
     if bad:
         raise UnknownServiceError(f"services missing from the service dictionary: {sorted(bad, key=str)}")
 

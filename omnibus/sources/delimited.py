@@ -22,13 +22,13 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";", decimal_comma: boo
                     encoding: str = LATIN_1) -> None:
     """Write ``df`` as a folder of delimited text files with a header row.
 
-    Nulls are written as empty fields; the write runs in parallel, one file
-    per partition.
+    A null is an empty field and an empty string a quoted one; blanks around a
+    value stay. The write runs in parallel, one file per partition.
     """
     out = with_decimal_comma(df) if decimal_comma else df
     (out.write.mode("overwrite")
         .option("header", True).option("sep", sep).option("encoding", encoding)
-        .option("nullValue", "").option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path))
 
 
