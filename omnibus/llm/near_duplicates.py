@@ -6,15 +6,19 @@ Texts with an equal band of values are candidates; every link is confirmed on
 the full shingle sets. Equal sets are one node from the start. A bucket's nodes
 are compared with a few pivots at a time and leave once they are all linked, so
 a group of thousands of near copies costs thousands of comparisons, not their
-square.
+square. From the second round on, pairs that the parity of their shingles proves
+to be too different are left out before they are compared.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from omnibus.llm.common import per_text, stored
@@ -24,8 +28,10 @@ PERMUTATIONS = 160
 #: Chance that two texts at the very threshold share no band.
 MISSED = 1e-5
 #: The first round has one pivot in each bucket. Later ones have as many as make this number of comparisons
-#: in a bucket, or four times those of the round before.
-BUCKET_PAIRS = 512
+#: in a bucket, or ``MORE_PIVOTS`` times those of the round before.
+BUCKET_PAIRS, MORE_PIVOTS = 512, 32
+#: 64-bit words of a parity sketch.
+PARITY_WORDS = 8
 MULTIPLIERS = np.random.default_rng(17).integers(0, 1 << 63, 2 * PERMUTATIONS, dtype=np.uint64) | np.uint64(1)
 
 
@@ -47,6 +53,16 @@ def shingle_set(text: bytes, words: int) -> np.ndarray:
     return np.unique(code)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """A bit per hash cell, set if the cell holds an odd number of shingles.
+
+    Shared shingles cancel out, so two sketches never differ in more bits than
+    their sets differ in shingles.
+    """
+    cells = np.bincount((shingles & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
+
+
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The least and the greatest value of the set under each permutation."""
     low, high = np.full(PERMUTATIONS, 0xFFFFFFFF, np.uint32), np.zeros(PERMUTATIONS, np.uint32)
@@ -77,14 +93,15 @@ def components(edges: DataFrame) -> DataFrame:
     """(node, component) for each node of ``edges`` (a, b): the smallest node that can be reached.
 
     Each round every vertex joins the neighbour that comes first in a random
-    order, which leaves a fraction of the vertices, also on long chains.
+    order, which leaves a fraction of the vertices, also on long chains. An
+    order holds for two rounds, after which a star of any size is one vertex.
     """
     labels = stored(edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node")), "labels")
-    left, turn = edges, 0
+    left, turn = edges, 1
     while True:
         turn += 1
         both = left.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.*")
-        order = lambda c: F.struct(F.xxhash64(c, F.lit(turn)).alias("h"), F.col(c).alias("v"))
+        order = lambda c: F.struct(F.xxhash64(c, F.lit(turn // 2)).alias("h"), F.col(c).alias("v"))
         first = stored(both.groupBy("a").agg(F.min(order("b")).alias("m")).select(
             F.col("a").alias("label"), F.least(order("a").alias("s"), F.col("m"))["v"].alias("to")), "hooks")
         labels = stored(labels.join(first, "label", "left").select("node", F.coalesce("to", "label").alias("label")), "labels")
@@ -111,7 +128,13 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").where(similar("set_a", "set_b")).select("a", "b")
 
 
-def _pairs(members: DataFrame, labels: DataFrame | None, turn: int) -> tuple[DataFrame, DataFrame]:
+def _may_link(percent: int) -> Column:
+    """False only for pairs whose parity sketches differ in more bits than linked sets of their sizes can."""
+    bits = [F.bit_count(F.col(f"parity.w{i}").bitwiseXOR(F.col(f"pivot_parity.w{i}"))) for i in range(PARITY_WORDS)]
+    return reduce(add, bits) * (100 + percent) <= (F.col("shingle_count") + F.col("m")) * (100 - percent)
+
+
+def _pairs(members: DataFrame, labels: DataFrame | None, turn: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs to compare now, and the members that are left for later.
 
     Only buckets whose nodes are not all linked count. Pivots come from the
@@ -126,15 +149,17 @@ def _pairs(members: DataFrame, labels: DataFrame | None, turn: int) -> tuple[Dat
                                         "before": F.sum("n").over(of.orderBy("n", "least").rowsBetween(Window.unboundedPreceding, -1))})
                     .where("groups > 1").select("bucket", "component", "n", "all", F.coalesce("before", F.lit(0)).alias("before")), "groups")
     members = members.join(groups, ["bucket", "component"])
-    wanted = F.greatest(F.lit(4 ** turn), F.floor(F.lit(BUCKET_PAIRS) / F.col("all"))) if turn else F.lit(1)
+    wanted = F.greatest(F.lit(MORE_PIVOTS ** turn), F.floor(F.lit(BUCKET_PAIRS) / F.col("all"))) if turn else F.lit(1)
     near = members.where(F.col("before") < wanted)  # groups that may hold pivots
     rank = F.row_number().over(Window.partitionBy("bucket", "component").orderBy("node"))
     pivots = stored(near.withColumn("rank", F.col("before") + rank).where(F.col("rank") <= wanted)
-                    .select("bucket", F.col("node").alias("pivot"), F.col("component").alias("of"), F.col("shingle_count").alias("m")), "pivots")
-    pairs = (members.join(pivots, "bucket").where("component <> of")
-             .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"), "shingle_count", "m"))
+                    .select("bucket", F.col("node").alias("pivot"), F.col("component").alias("of"), F.col("shingle_count").alias("m"),
+                            *[F.col("parity").alias("pivot_parity")] * bool(turn)), "pivots")
+    sizes = F.least("shingle_count", "m") * 100 >= F.greatest("shingle_count", "m") * percent
+    pairs = (members.join(pivots, "bucket").where("component <> of").where(_may_link(percent) if turn else sizes)
+             .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
     rest = members.join(pivots.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
-    return pairs, rest.select("bucket", "node", "component", "shingle_count")
+    return pairs, rest.select("bucket", "node", "component", "shingle_count", *["parity"] * bool(turn))
 
 
 def link(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -166,18 +191,25 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int =
     shared = stored(spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket"), "buckets")
     members = stored(spread.join(shared, "bucket").withColumn("component", F.col("node")), "members")
 
-    shingles = per_text(lambda: lambda data: shingle_set(data, words).tobytes(), "binary")
+    def build_set():
+        def full(data: bytes):
+            found = shingle_set(data, words)
+            return {"shingles": found.tobytes(), "parity": {f"w{i}": x for i, x in enumerate(parity(found).tolist())}}
+        return full
+
+    full = per_text(build_set, f"struct<shingles:binary,parity:struct<{','.join(f'w{i}:long' for i in range(PARITY_WORDS))}>>")
     sets = stored(own.join(members.select(F.col("node").alias("id")).distinct(), "id").groupBy("id").agg(F.first("text").alias("text"))
-                  .select(F.col("id").alias("node"), shingles(F.col("text")).alias("shingles")), "shingle-sets")
-    labels, edges, turn = None, None, 0
+                  .select(F.col("id").alias("node"), full(F.col("text")).alias("s")).select("node", "s.*"), "shingle-sets")
+    labels, turn = None, 0
     while True:
-        pairs, members = _pairs(members, labels, turn)
-        close = F.least("shingle_count", "m") * 100 >= F.greatest("shingle_count", "m") * percent
-        pairs = stored(pairs.where(close).select("a", "b").distinct(), "pairs")
-        found = stored(_confirm(pairs, sets, percent), "links")
-        edges = found if edges is None else edges.unionByName(found)
-        labels = stored(components(edges), "linked")
-        members, turn = stored(members, "members"), turn + 1
+        pairs, members = _pairs(members, labels, turn, percent)
+        found = stored(_confirm(stored(pairs, "pairs"), sets, percent), "links")
+        if labels is None:
+            labels = stored(components(found), "linked")
+        elif not found.isEmpty():  # a component's earlier links are one from each node to the component's name
+            known = labels.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+            labels = stored(components(known.unionByName(found)), "linked")
+        members, turn = stored(members if turn else members.join(sets.select("node", "parity"), "node"), "members"), turn + 1
         if members.isEmpty():
             break
     least = labels.withColumnRenamed("node", "_node")

@@ -57,6 +57,27 @@ def test_signature_estimates_similarity_without_bias():
     assert abs(np.mean(found) - 0.6) < 0.02
 
 
+def test_parity_never_differs_more_than_the_sets():
+    rng = np.random.default_rng(3)
+    for shared, own in [(0, 1), (10, 3), (500, 40), (5000, 900)]:
+        both = rng.integers(0, 1 << 63, shared + 2 * own, dtype=np.uint64)
+        x, y = nd.parity(both[:shared + own]), nd.parity(np.concatenate([both[:shared], both[shared + own:]]))
+        assert sum(int(v).bit_count() for v in (x ^ y).view(np.uint64)) <= 2 * own
+
+
+def test_large_group_with_foreign_texts(spark):
+    """Many variants of one made-up text: some are linked, others too different from all."""
+    rng, base = random.Random(8), [f"w{i}" for i in range(80)]
+    texts = {}
+    for i in range(150):
+        own = list(base)
+        for _ in range(rng.choice([0, 1, 2, 5])):
+            own[rng.randrange(80)] = str(rng.random())
+        texts[i] = " ".join(own)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert linked(docs, words=3, percent=85) == brute(texts, 3, 85)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 1), (2, "", 1), (3, "A b", 1), (4, "a  B", 1), (4, "a  B", 1), (None, "a b", 1)],
                                  "doc_id long, text string, component_id int")
