@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from omnibus.functions.labels import encode_day_type
 from omnibus.operators.intervals import assign_periods, period_table
 from omnibus.plans import performance as P
-from omnibus.sources.ingest import ingest_observed_trips, ingest_plan_params
+from omnibus.plans.seats import classify_days
+from omnibus.sources.ingest import ingest_observed_trips, ingest_plan_params, ingest_tracked_trips
 from omnibus.sources.store import new_output_dir, write_table
 from omnibus.sources.tables import read_table
 
@@ -66,3 +68,18 @@ def disruption_inputs(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "planned")).select(
         "plan_key", "plan_date", "service", "direction", "day_type", "period", "departures",
         "mean_speed")
+
+
+def tracked_period_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed period statistics from the trip log that is kept by tracking code."""
+    trips = P.services_of_codes(ingest_tracked_trips(read_table(spark, folder, "tracked_trips")),
+                                read_table(spark, folder, "service_codes"))
+    return P.observed_period_stats(P.observed_half_hour_stats(trips), _periods(spark, folder))
+
+
+def planned_vs_observed_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Services that ran less often or slower than planned, per date, direction and period."""
+    plan, observed = _plan(spark, folder), _observed(spark, folder)
+    special = read_table(spark, folder, "special_days").select(
+        F.col("special_date").alias("date"), encode_day_type("day_type").alias("day_type"))
+    return P.planned_vs_observed(plan, observed, classify_days(observed, plan, special), _periods(spark, folder))

@@ -197,3 +197,8 @@ def write_delimited(spark: SparkSession, folder: str) -> DataFrame:
     _write(read_table(spark, folder, "observed_trips"), path)
     back = read_delimited(spark, path)
     return back.withColumn("trip_id", F.col("trip_id").cast("long"))
+
+
+def plan_version_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each plan version changes in departures and peak fleet against the one before."""
+    return S.plan_version_changes(_departures(spark, folder), fleet_by_slot(spark, folder))

@@ -150,3 +150,8 @@ def ping_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     faults = F.array(*[F.struct(F.lit(f).alias("reason"), F.col(f).alias("rejected")) for f in good])
     return counts.select("source_file", "feed_rows", F.inline(faults)).where("rejected > 0").select(
         "source_file", "reason", "rejected", "feed_rows")
+
+
+def zone_visit_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone visits split where two inside pings lie more than 15 minutes apart."""
+    return Z.zone_visit_gaps(_pings(spark, folder), _zones(spark, folder))

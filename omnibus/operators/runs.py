@@ -26,15 +26,9 @@ from pyspark.sql import functions as F
 BUCKET_SECONDS = 3600
 
 
-def flagged_runs(rows: DataFrame, keys: list[str], ts: str = "ts_s",
-                 ties: tuple[str, ...] = ("lat", "lon", "route"), flag: str = "inside",
-                 max_gap: int | None = None,
-                 bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """One row per run of ``flag`` rows per group ``keys``.
-
-    Rows are ordered by ``ts`` then ``ties``. Returns ``keys`` plus ``first``
-    and ``last``: structs of (``ts``, *ties) of the run's first and last rows.
-    """
+def _numbered_pieces(rows: DataFrame, keys: list[str], ts: str, ties: tuple[str, ...], flag: str,
+                     max_gap: int | None, bucket_seconds: int) -> DataFrame:
+    """Inside pieces with ``_run``, which gaps don't end, and ``_part``, which they do."""
     order = [ts, *ties]
     part = [*keys, "_tb"]
     x = rows.withColumn("_tb", F.floor(F.col(ts) / bucket_seconds).cast("long")).repartition(*part)
@@ -55,16 +49,45 @@ def flagged_runs(rows: DataFrame, keys: list[str], ts: str = "ts_s",
     )
 
     w2 = Window.partitionBy(*keys).orderBy("_tb", "_seg")
-    prev_in = F.coalesce(F.lag("_in").over(w2), F.lit(False))
-    joins = prev_in
+    goes_on = F.coalesce(F.lag("_in").over(w2), F.lit(False))
+    near = goes_on
     if max_gap is not None:
-        joins = joins & ((F.col("first")[ts] - F.lag(F.col("last")[ts]).over(w2)) <= max_gap)
-    new_run = F.when(F.col("_in") & ~joins, F.lit(1)).otherwise(F.lit(0))
-    run = F.sum(new_run).over(w2.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        near = goes_on & ((F.col("first")[ts] - F.lag(F.col("last")[ts]).over(w2)) <= max_gap)
+    starts = pieces.withColumns({"_new_run": (F.col("_in") & ~goes_on).cast("int"), "_new_part": (F.col("_in") & ~near).cast("int")})
+    so_far = w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return starts.withColumns({"_run": F.sum("_new_run").over(so_far), "_part": F.sum("_new_part").over(so_far)}).where(F.col("_in"))
+
+
+def flagged_runs(rows: DataFrame, keys: list[str], ts: str = "ts_s",
+                 ties: tuple[str, ...] = ("lat", "lon", "route"), flag: str = "inside",
+                 max_gap: int | None = None,
+                 bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """One row per run of ``flag`` rows per group ``keys``.
+
+    Rows are ordered by ``ts`` then ``ties``. Returns ``keys`` plus ``first``
+    and ``last``: structs of (``ts``, *ties) of the run's first and last rows.
+    """
     return (
-        pieces.withColumn("_run", run)
-        .where(F.col("_in"))
-        .groupBy(*keys, "_run")
+        _numbered_pieces(rows, keys, ts, ties, flag, max_gap, bucket_seconds)
+        .groupBy(*keys, "_part")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .drop("_run")
+        .drop("_part")
     )
+
+
+def run_parts(rows: DataFrame, keys: list[str], max_gap: int, ts: str = "ts_s",
+              ties: tuple[str, ...] = ("lat", "lon", "route"), flag: str = "inside",
+              bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """One row per part of a run, where a run is split at gaps of more than ``max_gap`` seconds.
+
+    Returns ``keys``, ``run_start``, ``run_end``, ``part`` (from 1), ``part_start``,
+    ``part_end`` and ``gap``, the seconds since the part before (null for the first).
+    """
+    parts = _numbered_pieces(rows, keys, ts, ties, flag, max_gap, bucket_seconds).groupBy(*keys, "_run", "_part").agg(
+        F.min("first")[ts].alias("part_start"), F.max("last")[ts].alias("part_end"))
+    run = Window.partitionBy(*keys, "_run")
+    order = run.orderBy("_part")
+    return parts.select(
+        *keys, F.min("part_start").over(run).alias("run_start"), F.max("part_end").over(run).alias("run_end"),
+        F.row_number().over(order).alias("part"), "part_start", "part_end",
+        (F.col("part_start") - F.lag("part_end").over(order)).alias("gap"))

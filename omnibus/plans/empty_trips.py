@@ -189,7 +189,7 @@ def match_trips(eligible: DataFrame, observed: DataFrame, tolerance: int = TOLER
         raise ValueError("near_midnight must be 'drop' or 'match'")
     e = eligible.withColumn("_dir", encode_trip_direction("direction")) \
         .withColumn("_plate", plain_plate("plate")) \
-        .withColumn("_bucket", F.floor(F.col("start_sod") / tolerance).cast("long"))
+        .withColumn("_bucket", F.explode(F.array(*[F.floor(F.col("start_sod") / tolerance).cast("long") + i for i in (-1, 0, 1)])))
     o = observed.select(
         F.col("trip_date").alias("_o_date"), F.upper(F.trim("service")).alias("_o_service"),
         F.col("direction").alias("_o_dir"), plain_plate("plate").alias("_o_plate"),
@@ -198,8 +198,7 @@ def match_trips(eligible: DataFrame, observed: DataFrame, tolerance: int = TOLER
     if near_midnight == "drop":
         o = o.where((F.col("observed_start_sod") >= tolerance)
                     & (F.col("observed_start_sod") < DAY - tolerance))
-    base = F.floor(F.col("observed_start_sod") / tolerance).cast("long")
-    o = o.withColumn("_o_bucket", F.explode(F.array(base - 1, base, base + 1)))
+    o = o.withColumn("_o_bucket", F.floor(F.col("observed_start_sod") / tolerance).cast("long"))
     j = e.join(
         o,
         (F.col("trip_date") == F.col("_o_date")) & (F.col("service") == F.col("_o_service"))

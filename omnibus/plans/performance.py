@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from omnibus.functions.clock import date_serial
 from omnibus.functions.codes import observed_key, plan_key
 from omnibus.operators.intervals import assign_periods
+from omnibus.operators.sizing import broadcast_if_small
 
 
 def planned_period_stats(plan: DataFrame, periods: DataFrame) -> DataFrame:
@@ -49,21 +50,24 @@ def observed_half_hour_stats(observed: DataFrame) -> DataFrame:
         "speed", F.when(F.col("hours") != 0, F.col("km") / F.col("hours")))
 
 
-def observed_period_stats(half_hours: DataFrame, periods: DataFrame,
-                          codes: DataFrame | None = None) -> DataFrame:
+def services_of_codes(tracked: DataFrame, codes: DataFrame) -> DataFrame:
+    """Trips logged by ``tracking_code`` with their ``service`` instead.
+
+    A code of several services counts in full for each; unknown codes are left
+    out. ``codes`` has ``tracking_code`` and ``service``. Translate before adding
+    up, so that two codes of one service in a half hour share one speed.
+    """
+    known = codes.select("tracking_code", "service").distinct()
+    return tracked.join(broadcast_if_small(known), "tracking_code").drop("tracking_code")
+
+
+def observed_period_stats(half_hours: DataFrame, periods: DataFrame) -> DataFrame:
     """Half-hour statistics rolled up to named periods and dates.
 
     Half hours outside every period are dropped. ``mean_speed`` is the mean of
-    the non-null half-hour speeds. With ``codes`` (columns ``tracking_code``,
-    ``service``) tracking codes are translated to services before the roll-up,
-    so two codes of one service add up once.
+    the non-null half-hour speeds.
     """
-    h = half_hours
-    if codes is not None:
-        c = codes.select(F.col("tracking_code").alias("_code"), F.col("service").alias("_svc")).distinct()
-        h = h.join(F.broadcast(c), F.col("service") == F.col("_code")).drop("service", "_code") \
-            .withColumnRenamed("_svc", "service")
-    p = assign_periods(h, periods, "half_hour_sod")
+    p = assign_periods(half_hours, periods, "half_hour_sod")
     s = p.groupBy("service", "direction", "period", "trip_date").agg(
         F.sum("trips").cast("long").alias("trips"), F.sum("km").alias("km"),
         F.sum("hours").alias("hours"), F.avg("speed").alias("mean_speed"),
@@ -74,3 +78,23 @@ def observed_period_stats(half_hours: DataFrame, periods: DataFrame,
         date_serial("trip_date").alias("date_serial"),
         "trips", "km", "hours", "mean_speed",
     )
+
+
+def planned_vs_observed(plan: DataFrame, observed: DataFrame, days: DataFrame, periods: DataFrame) -> DataFrame:
+    """Planned next to observed departures and speed per date, service, direction and period.
+
+    ``days`` (``classify_days``) gives each date its day type, for both sides,
+    and its plan version. A group found on one side only has 0 departures and
+    a null speed on the other.
+    """
+    days = broadcast_if_small(days)
+    planned = planned_period_stats(plan, periods).join(days, ["plan_date", "day_type"])
+    seen = observed_period_stats(observed_half_hour_stats(observed.drop("day_type").join(days.drop("plan_date"), "trip_date")), periods)
+    key = ["trip_date", "service", "direction", "period"]
+    none = F.lit(None)
+    both = planned.select(*key, F.col("departures").alias("p"), F.col("mean_speed").alias("ps"), none.cast("long").alias("o"), none.cast("double").alias("os")).unionByName(
+        seen.select(*key, none.cast("long").alias("p"), none.cast("double").alias("ps"), F.col("trips").alias("o"), F.col("mean_speed").alias("os")))
+    sides = both.groupBy(*key).agg(  # at most one row of each side
+        F.coalesce(F.max("p"), F.lit(0)).alias("planned_departures"), F.coalesce(F.max("o"), F.lit(0)).alias("observed_trips"),
+        F.max("ps").alias("planned_speed"), F.max("os").alias("observed_speed"))
+    return sides.join(days, "trip_date").select(*key, "day_type", "plan_date", "planned_departures", "observed_trips", "planned_speed", "observed_speed")

@@ -300,3 +300,26 @@ def labelled_report(df: DataFrame, service_codes: DataFrame, periods: DataFrame
         decode_day_type("day_type").alias("day_type"),
         sod_to_hm(slot_col).alias("slot"), "unit", *extra, *measures,
     ).distinct()
+
+
+def plan_version_changes(departures: DataFrame, fleet: DataFrame) -> DataFrame:
+    """Departures and peak fleet per service, direction and day type, next to the plan version before.
+
+    ``departures`` is ``ingest_timetable`` output and ``fleet`` has ``plan_date``
+    and the fleet of each slot. Services that are new or withdrawn have a row
+    with 0 on the other side; the earliest version has none before it.
+    """
+    zero = F.lit(0).cast("long")
+    counted = departures.where(is_commercial("service")).groupBy("plan_date", *K).agg(F.count(F.lit(1)).alias("departures"))
+    peaks = fleet.groupBy("plan_date", *K).agg(F.max("fleet").cast("long").alias("peak_fleet"))
+    own = counted.withColumn("peak_fleet", zero).unionByName(peaks.withColumn("departures", zero))
+    in_order = Window.orderBy("plan_date")  # one row per plan version
+    versions = departures.select("plan_date").where(F.col("plan_date").isNotNull()).distinct().select(
+        "plan_date", F.lag("plan_date").over(in_order).alias("previous_date"))
+    versions = broadcast_if_small(versions.where(F.col("previous_date").isNotNull()))
+    now = own.join(versions, "plan_date").withColumns({"previous_departures": zero, "previous_peak_fleet": zero})
+    before = own.select(F.col("plan_date").alias("previous_date"), *K, F.col("departures").alias("previous_departures"),
+                        F.col("peak_fleet").alias("previous_peak_fleet")).join(versions, "previous_date").withColumns(
+        {"departures": zero, "peak_fleet": zero})
+    measures = ["departures", "previous_departures", "peak_fleet", "previous_peak_fleet"]
+    return now.unionByName(before).groupBy("plan_date", *K, "previous_date").agg(*[F.sum(m).alias(m) for m in measures])

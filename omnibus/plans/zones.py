@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from omnibus.functions.clock import epoch_to_ntz
 from omnibus.operators.ranking import dense_rank_all
-from omnibus.operators.runs import flagged_runs
+from omnibus.operators.runs import flagged_runs, run_parts
 from omnibus.operators.sizing import broadcast_if_small
 from omnibus.operators.spatial import HALO, pings_in_zone
 
@@ -58,6 +58,21 @@ def zone_visits(pings: DataFrame, zones: DataFrame, min_dwell: int = MIN_DWELL,
     )
 
 
+def zone_visit_gaps(pings: DataFrame, zones: DataFrame, max_gap: int = 900, min_dwell: int = MIN_DWELL) -> DataFrame:
+    """Visits of at least ``min_dwell`` seconds, one row per part between gaps of more than ``max_gap`` seconds.
+
+    A long gap between inside pings means that the bus may have left without
+    any ping near the zone. Parts of any length are kept.
+    """
+    flagged = pings_in_zone(pings.select("plate", "lat", "lon", "route", "ts_s", "source_file"), zones, HALO)
+    parts = run_parts(flagged, VISIT_KEYS, max_gap).where(F.col("run_end") - F.col("run_start") >= min_dwell)
+    return parts.select(
+        *VISIT_KEYS, epoch_to_ntz("run_start").alias("entry_ts"), "part", epoch_to_ntz("run_end").alias("exit_ts"),
+        (F.col("run_end") - F.col("run_start")).alias("dwell_s"),
+        epoch_to_ntz("part_start").alias("part_entry_ts"), epoch_to_ntz("part_end").alias("part_exit_ts"),
+        (F.col("part_end") - F.col("part_start")).alias("part_dwell_s"), F.col("gap").alias("gap_s"))
+
+
 def distinct_visits(visits: DataFrame) -> DataFrame:
     """Visits without their feed file, repeated visits removed."""
     return visits.select(*VISIT_COLUMNS, "entry_s", "exit_s").distinct()

@@ -205,6 +205,19 @@ def ingest_observed_trips(raw: DataFrame) -> DataFrame:
     return _observed_typed(raw).where(F.col("trip_date").isNotNull()).select(*OBSERVED_COLUMNS)
 
 
+def ingest_tracked_trips(raw: DataFrame) -> DataFrame:
+    """Typed trip log of operators that record tracking codes, read like ``ingest_observed_trips``."""
+    return raw.select(
+        "trip_id", "tracking_code",
+        encode_trip_direction("direction").alias("direction"),
+        parse_day_month_year("trip_date").alias("trip_date"),
+        _day_type_any("day_type").alias("day_type"),
+        clock_to_sod("half_hour").alias("half_hour_sod"),
+        F.col("distance_m").cast("double"),
+        duration_to_seconds("duration").alias("duration_s"),
+    ).where(F.col("trip_date").isNotNull())
+
+
 def observed_trip_rejects(raw: DataFrame) -> DataFrame:
     """Trip-log rows with an unparsable date, for quarantine."""
     return _observed_typed(raw).where(F.col("trip_date").isNull()).select(

@@ -15,6 +15,7 @@ TABLES = (
     "gps_pings", "zone_vertices", "plate_registry", "timetable_departures",
     "plan_params", "observed_trips", "empty_trips", "service_codes",
     "period_ranges", "sspd_indicators", "trip_exclusions", "bus_models",
+    "special_days", "tracked_trips", "wide_timetables",
 )
 
 

@@ -69,7 +69,7 @@ def test_missing_distance_check(spark):
         E.check_planned_distance(el)
         raise AssertionError("expected a failure")
     except E.MissingDistanceError as e:
-        assert "301" in str(e)
+        assert str(e).startswith("1 eligible trips") and "missing_planned_distance" in str(e)
 
 
 def test_match_tolerance_and_midnight(spark):

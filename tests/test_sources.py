@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from omnibus.sources.delimited import read_delimited, write_delimited
@@ -55,3 +56,19 @@ def test_timetable_rejects_partition_the_input(spark, odd):
     raw = spark.read.parquet(os.path.join(odd, "timetable_departures.parquet"))
     assert ingest_timetable(raw).count() + timetable_rejects(raw).count() == raw.count()
     assert timetable_rejects(raw).where(F.col("reason").isNull()).count() == 0
+
+
+def test_files_with_other_headers_are_united_by_name(spark, scratch_dir):
+    from pyspark.errors import AnalysisException
+
+    from omnibus.sources.delimited import merge_folder, read_delimited
+    schema = spark.createDataFrame([], "code string, n long, note string").schema
+    os.makedirs(f"{scratch_dir}/feed/more")
+    for name, text in [("a b+c.csv", 'code;n;note\n01;5;" x; ""y""\nz "\n02;;""\n'), ("b.csv", "note;code;other;n\nñ;03;q;7\n"), ("more/c.csv", "n\n9\n")]:
+        with open(f"{scratch_dir}/feed/{name}", "w", encoding="latin-1") as f:
+            f.write(text)
+    want = {("01", 5, ' x; "y"\nz '), ("02", None, None), ("03", 7, "ñ"), (None, 9, None)}
+    assert {tuple(r) for r in merge_folder(spark, f"{scratch_dir}/feed", schema, f"{scratch_dir}/out").collect()} == want
+    assert read_delimited(spark, f"{scratch_dir}/out").columns == schema.names
+    with pytest.raises(AnalysisException):
+        merge_folder(spark, f"{scratch_dir}/none", schema, f"{scratch_dir}/out2")
