@@ -86,3 +86,13 @@ def test_match_tolerance_and_midnight(spark):
     removal = E.trips_to_remove(E.match_trips(el, obs)).collect()
     assert sorted((r.unit, r.period_no, r.plate) for r in removal) == [("U10", 3, "ABCD12"), ("U10", 5, "ABCD12")]
     assert {r.start_frac for r in removal} == {8 / 24, 12 / 24}
+
+
+def test_report_rows_match_within_nine_minutes_away_from_midnight(spark, medium):
+    from omnibus.jobs.empty_trips import empty_trips_report
+    rows = empty_trips_report(spark, medium).select("start_time", "observed_start").collect()
+    seconds = lambda t: sum(int(x) * k for x, k in zip(t.split(":"), (3600, 60, 1)))
+    assert rows
+    for r in rows:
+        assert abs(seconds(r.start_time) - seconds(r.observed_start)) <= 540
+        assert 540 <= seconds(r.observed_start) < 86400 - 540
