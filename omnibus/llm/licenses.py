@@ -1,9 +1,10 @@
 """Licence notices in documents, found through a positional index of rare words.
 
-The index lists where each word stands in each licence template. A document's
-rarest licence words, by their frequency in all documents, look up templates;
-words that agree on where the template would begin make a match, which counts
-if the template's key phrase stands there in full.
+The index lists where each word stands in each licence template. Every template
+whose key phrase may stand in a document is looked up by its own rarest words
+there, by their frequency in all documents; words that agree on where the
+template would begin make a match, which counts if the key phrase stands there
+in full.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ TEMPLATES = [
     ("mit", "permission is hereby granted free of charge", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mpl", "mozilla public license", "subject to the terms of the mozilla public license"),
 ]
-#: Rarest licence words that a document is looked up by.
+#: Rarest words that each template is looked up by, besides two of its key phrase.
 LOOKUPS = 8
 #: ASCII letters in lower case, digits and every byte above ASCII; the rest separates words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -55,14 +56,16 @@ def phrase_places(words: list[bytes], present: set[bytes], phrase: list[bytes])
 
 def match_templates(words: list[bytes], present: set[bytes], rarity: dict[bytes, float]) -> dict[str, float]:
     """Label to the best share of a template's words found at their places."""
-    rare = sorted(present & VOCABULARY, key=lambda w: (-rarity.get(w, 0.0), w))[:LOOKUPS]
-    if len(rare) < 2:
+    rarest = lambda some: sorted(some, key=lambda w: (-rarity.get(w, 0.0), w))
+    postings: dict[bytes, list[tuple[int, int]]] = {}
+    for t, (_, key, text) in enumerate(SPLIT):
+        if present.issuperset(key):
+            rare = {*rarest(set(key))[:2], *rarest(present.intersection(text))[:LOOKUPS]}
+            for at, w in enumerate(text):
+                if w in rare:
+                    postings.setdefault(w, []).append((t, at))
+    if not postings:
         return {}
-    postings: dict[bytes, list[tuple[int, int]]] = {w: [] for w in rare}
-    for t, (_, _, text) in enumerate(SPLIT):
-        for at, w in enumerate(text):
-            if w in postings:
-                postings[w].append((t, at))
     votes = Counter((t, i - at) for i, w in enumerate(words) if w in postings for t, at in postings[w])
     found: dict[str, float] = {}
     for (t, start), n in votes.items():

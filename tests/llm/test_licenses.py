@@ -25,3 +25,12 @@ def test_templates_and_odd_texts(spark):
     docs = spark.createDataFrame([(t, 1) for t in texts], "text string, licenses int")
     assert {r.text: r.licenses.labels for r in licenses.scan(docs).collect()} == texts
     assert licenses.scan(docs.limit(0)).count() == 0
+
+
+def test_every_notice_of_a_text_is_found(spark):
+    notices = [text for _, _, text in licenses.TEMPLATES]
+    texts = {f" {gap} ".join(notices): ",".join(sorted({label for label, _, _ in licenses.TEMPLATES} | {"cc-by", "gpl"})) for gap in (".", "some other words " * 50)}
+    bsd, apache, permission, mpl = notices[1], notices[0], notices[7], notices[8]
+    texts |= {f"{bsd}. {apache}": "apache,bsd", f"{permission}. {apache}": "apache,mit", f"{mpl}. {permission}": "mit,mpl"}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.licenses.labels for r in licenses.scan(docs).collect()} == texts
