@@ -1,9 +1,9 @@
 """Scoring texts with an interpolated bigram model of the whole corpus.
 
-Maximum-likelihood estimates of two, one and no word of context are mixed. The
-weights depend on how often the context occurs and are learned by expectation
-maximisation on deleted counts: each training token is predicted from the
-counts without itself.
+Maximum-likelihood estimates with one and no word of context and an equal share
+for every word are mixed. The weights depend on how often the context occurs
+and are learned by expectation maximisation on deleted counts: each training
+token is predicted from the counts without itself.
 
 No task holds all counts. Documents are taken in blocks. A block sends its
 distinct n-grams, as sorted 64-bit hashes, to the tasks that each sum one range
