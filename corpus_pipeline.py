@@ -23,9 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in which a language is recognised."""
-    known = language.identify(docs, language.fit(docs))
-    return known.where(F.col("language.code") != language.UNKNOWN).select(*docs.columns)
+    """Documents in one of the corpus's labelled languages; without labels, all that have a letter."""
+    return language.identify(docs, language.fit(docs)).where("language.known").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

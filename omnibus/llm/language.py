@@ -28,6 +28,10 @@ TRAINING_TEXTS, LANDMARKS = 4_000, 256
 GRAMS = 1 << 15
 RIDGE = 1e-3
 UNKNOWN = "und"
+#: Least score of a text in a known language. Labelled texts that a model had not seen scored 0.44 and more, random
+#: letters and languages it doesn't know mostly below 0.4. A language whose own texts score lower gets a lower limit,
+#: which all but this share of them pass.
+LEAST_SCORE, BELOW = 0.4, 0.01
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -49,6 +53,7 @@ class Model:
     languages: list[str]
     weights: np.ndarray  # n-gram classes x languages
     bias: np.ndarray
+    least: np.ndarray  # each language's least score of a text in it
 
     def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The best language's index and its score from 0 to 1, for texts with a letter."""
@@ -71,7 +76,7 @@ def fit(docs: DataFrame) -> Model:
     packed = per_text(lambda: lambda x: np.packbits(presence(x.decode("utf-8", "replace"))).tobytes(), "binary")
     bits = [r[0] for r in chosen.orderBy("same").limit(LANDMARKS).select(packed(F.col("text"))).collect()]
     if not bits:
-        return Model([], np.zeros((GRAMS, 0), np.float32), np.zeros(0))
+        return Model([], np.zeros((GRAMS, 0), np.float32), np.zeros(0), np.zeros(0))
     marks = np.stack([np.unpackbits(np.frombuffer(b, np.uint8)) for b in bits]).astype(np.float32)
     marks /= np.sqrt(marks.sum(axis=1, keepdims=True))
 
@@ -92,27 +97,33 @@ def fit(docs: DataFrame) -> Model:
     ridge = RIDGE * len(rows) * np.eye(features.shape[1])
     ridge[-1, -1] = 1e-9
     solved = np.linalg.solve(features.T @ features + ridge, features.T @ target)
-    return Model(languages, (marks.T @ (root @ solved[:-1])).astype(np.float32), solved[-1])
+    score = (features @ solved + 1) / 2
+    right = (score.argmax(axis=1)[:, None] == np.arange(len(languages))) & (target > 0)
+    least = [min(LEAST_SCORE, np.quantile(score[own, i], BELOW)) if own.any() else 0.0 for i, own in enumerate(right.T)]
+    return Model(languages, (marks.T @ (root @ solved[:-1])).astype(np.float32), solved[-1], np.array(least))
 
 
 def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` with ``language``: a struct of ``code`` and ``score`` (0 to 1), from whole texts.
+    """``docs`` with ``language``: a struct of ``code``, ``score`` (0 to 1) and ``known``, from whole texts.
 
     A null text, a text without a letter, and any text if the model knows no
-    language get ``und`` and 0.
+    language get ``und`` and 0. ``code`` is the most similar language; ``known``
+    is false if the text is too unlike that one, too, or has no letter. A model
+    of less than two languages can't tell, so every text with a letter is known.
     """
-    @F.arrow_udf("struct<code:string,score:double>")
+    @F.arrow_udf("struct<code:string,score:double,known:boolean>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            codes, scores = [UNKNOWN] * len(batch), np.zeros(len(batch))
+            codes, scores, known = [UNKNOWN] * len(batch), np.zeros(len(batch)), np.zeros(len(batch), bool)
             for start in range(0, len(batch), 64):
-                texts = [(i, t) for i, t in enumerate(batch[start:start + 64].to_pylist(), start)
-                         if t and model.languages and LETTER.search(t)]
-                if texts:
+                texts = [(i, t) for i, t in enumerate(batch[start:start + 64].to_pylist(), start) if t and LETTER.search(t)]
+                known[np.array([i for i, _ in texts], int)] = True
+                if texts and model.languages:
                     best, score = model.predict([t for _, t in texts])
                     for (i, _), code, value in zip(texts, best, score, strict=True):
                         codes[i], scores[i] = model.languages[code], value
-            yield pa.StructArray.from_arrays([pa.array(codes, pa.string()), pa.array(scores)], ["code", "score"])
+                        known[i] = len(model.languages) < 2 or value >= model.least[code]
+            yield pa.StructArray.from_arrays([pa.array(codes, pa.string()), pa.array(scores), pa.array(known)], ["code", "score", "known"])
 
     return docs.withColumn("language", scored(F.col(text)))
 

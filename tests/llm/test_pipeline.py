@@ -1,3 +1,6 @@
+import random
+import string
+
 import corpus_pipeline
 
 
@@ -12,3 +15,18 @@ def test_every_stage_keeps_the_columns_and_drops_what_it_rejects(spark, odd):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, odd)
     assert packed.select("doc_id").distinct().count() == sizes[4]
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0
+
+
+def test_texts_in_no_labelled_language_are_dropped(spark, medium):
+    docs, rng = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text", "lang"), random.Random(2)
+    noise = " ".join("".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 9))) for _ in range(80))
+    foreign = "Все люди рождаются свободными и равными в своем достоинстве и правах."
+    added = spark.createDataFrame([(-1, noise, None), (-2, foreign, None)], docs.schema)  # made up for the test
+    kept = {r.doc_id for r in corpus_pipeline.drop_unknown_language(spark, docs.unionByName(added), medium).select("doc_id").collect()}
+    lettered = {r.doc_id for r in docs.where(r"regexp_like(text, '\\p{L}')").select("doc_id").collect()}
+    assert not kept & {-1, -2} and len(kept & lettered) >= 0.998 * len(lettered)
+
+
+def test_without_labelled_languages_texts_with_a_letter_stay(spark):
+    docs = spark.createDataFrame([(1, "the cat", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.drop_unknown_language(spark, docs, "").collect()] == [1]
