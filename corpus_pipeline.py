@@ -28,9 +28,13 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group that shares four fifths of its five-word shingles."""
+    """The first document of each group that shares four fifths of its five-word shingles.
+
+    Of rows that repeat a doc_id and text one stays; rows without a doc_id all stay.
+    """
     gone = near_duplicates.link(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).unionByName(kept.where("doc_id is null"))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -30,3 +30,11 @@ def test_texts_in_no_labelled_language_are_dropped(spark, medium):
 def test_without_labelled_languages_texts_with_a_letter_stay(spark):
     docs = spark.createDataFrame([(1, "the cat", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
     assert [r.doc_id for r in corpus_pipeline.drop_unknown_language(spark, docs, "").collect()] == [1]
+
+
+def test_rows_that_repeat_a_document_stay_once(spark):
+    rows = [(1, "one two three four five six"), (1, "one two three four five six"), (2, "quite another text than that one"),
+            (3, "one two three four five six"), (None, "no key"), (None, "no key")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == [1, 2, None, None]
