@@ -141,25 +141,34 @@ def _pairs(members: DataFrame, labels: DataFrame | None, turn: int, percent: int
     smallest groups of linked nodes; a pivot is compared with every node of
     another group and then leaves the bucket.
     """
-    if labels is not None:
-        members = members.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    if labels is None:  # each node is a group: a bucket's least node is found without bringing the bucket to one task
+        least = members.groupBy("bucket").agg(F.min(F.struct("node", "shingle_count")).alias("p"))
+        pivots = stored(least.select("bucket", F.col("p.node").alias("pivot"), F.col("p.node").alias("of"), F.col("p.shingle_count").alias("m")), "pivots")
+    else:
+        members, pivots = _group_pivots(members, labels, turn)
+    sizes = F.least("shingle_count", "m") * 100 >= F.greatest("shingle_count", "m") * percent
+    pairs = (members.join(pivots, "bucket").where("component <> of").where(_may_link(percent) if turn else sizes)
+             .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
+    rest = members.join(pivots.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
+    return pairs, rest.select("bucket", "node", "component", "shingle_count", *["parity"] * bool(turn))
+
+
+def _group_pivots(members: DataFrame, labels: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Members of the buckets whose nodes are not all linked, and these buckets' pivots."""
+    members = members.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("least"))
     of = Window.partitionBy("bucket")
     groups = stored(groups.withColumns({"all": F.sum("n").over(of), "groups": F.count(F.lit(1)).over(of),
                                         "before": F.sum("n").over(of.orderBy("n", "least").rowsBetween(Window.unboundedPreceding, -1))})
                     .where("groups > 1").select("bucket", "component", "n", "all", F.coalesce("before", F.lit(0)).alias("before")), "groups")
     members = members.join(groups, ["bucket", "component"])
-    wanted = F.greatest(F.lit(MORE_PIVOTS ** turn), F.floor(F.lit(BUCKET_PAIRS) / F.col("all"))) if turn else F.lit(1)
+    wanted = F.greatest(F.lit(MORE_PIVOTS ** turn), F.floor(F.lit(BUCKET_PAIRS) / F.col("all")))
     near = members.where(F.col("before") < wanted)  # groups that may hold pivots
     rank = F.row_number().over(Window.partitionBy("bucket", "component").orderBy("node"))
     pivots = stored(near.withColumn("rank", F.col("before") + rank).where(F.col("rank") <= wanted)
                     .select("bucket", F.col("node").alias("pivot"), F.col("component").alias("of"), F.col("shingle_count").alias("m"),
-                            *[F.col("parity").alias("pivot_parity")] * bool(turn)), "pivots")
-    sizes = F.least("shingle_count", "m") * 100 >= F.greatest("shingle_count", "m") * percent
-    pairs = (members.join(pivots, "bucket").where("component <> of").where(_may_link(percent) if turn else sizes)
-             .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
-    rest = members.join(pivots.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
-    return pairs, rest.select("bucket", "node", "component", "shingle_count", *["parity"] * bool(turn))
+                            F.col("parity").alias("pivot_parity")), "pivots")
+    return members, pivots
 
 
 def link(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:

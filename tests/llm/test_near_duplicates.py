@@ -84,3 +84,13 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or 0, r.n_shingles, r.component_id, r.kept) for r in nd.link(docs).collect())
     assert got == [(0, 1, 3, True), (1, 0, 1, True), (2, 0, 2, True), (3, 1, 3, True), (4, 1, 3, False), (4, 1, 3, False)]
     assert nd.link(docs.limit(0)).count() == 0
+
+
+def test_first_round_sorts_no_bucket(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(nd, "stored", lambda df, name: plans.append(df._jdf.queryExecution().toString()) or df)
+    members = spark.range(50).selectExpr("7L as bucket", "id as node", "id as component", "9L as shingle_count")
+    pairs, rest = nd._pairs(members, None, 0, 80)
+    assert plans and not any("Window" in p for p in plans)
+    assert {(r.a, r.b) for r in pairs.collect()} == {(0, i) for i in range(1, 50)}
+    assert {r.node for r in rest.collect()} == set(range(1, 50))
