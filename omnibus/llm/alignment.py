@@ -222,11 +222,8 @@ def align_tokens(docs: DataFrame, a: str | None = None, b: str | None = None) ->
 
     total = texts.agg(F.sum("n_links")).first()[0] or 0
     frequent = F.broadcast(counts.where(F.col("n") > total / FREQUENT_PAIRS))
-    rare = F.when(F.col("n").isNull(), F.col("pair"))
-    found = stored(links.join(frequent, "pair", "left").groupBy("row").agg(
-        F.sum("best").alias("n_best"), F.sum("n").alias("count_sum"), F.collect_list(rare).alias("rare")), "link-counts")
-    others = found.select("row", F.explode("rare").alias("pair")).join(counts, "pair").select("row", F.col("best").alias("n_best"), F.col("n").alias("count_sum"))
-    sums = found.drop("rare").unionByName(others).groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    counted = links.join(frequent, "pair").unionByName(links.join(frequent, "pair", "left_anti").join(counts, "pair"))
+    sums = counted.groupBy("row").agg(F.sum("best").alias("n_best"), F.sum("n").alias("count_sum"))
     return texts.join(sums, "row", "left").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")], "groups_sha256")
 
