@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnibus.llm.common import stored
+from omnibus.llm.common import byte_letters, stored
 from omnibus.sources.tables import read_table
 
 #: Characters that are aligned together. Longer texts are cut where both tokenizers start anew.
@@ -36,13 +36,6 @@ LONG_BLANK = re.compile(r"\s{2000}")
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def byte_letters() -> dict[str, int]:
-    """The byte behind each letter of a byte-level vocabulary: visible Latin-1 signs stand for themselves."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class ByteLevelSide:
     """Ids and bytes of a byte-level vocabulary in a ``tokenizers`` file."""
 

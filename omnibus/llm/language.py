@@ -9,7 +9,6 @@ text contains, so whole batches are scored by one matrix product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,7 +31,6 @@ UNKNOWN = "und"
 #: letters and languages it doesn't know mostly below 0.4. A language whose own texts score lower gets a lower limit,
 #: which all but this share of them pass.
 LEAST_SCORE, BELOW = 0.4, 0.01
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def presence(text: str) -> np.ndarray:
@@ -103,8 +101,8 @@ def fit(docs: DataFrame) -> Model:
     return Model(languages, (marks.T @ (root @ solved[:-1])).astype(np.float32), solved[-1], np.array(least))
 
 
-def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` with ``language``: a struct of ``code``, ``score`` (0 to 1) and ``known``, from whole texts.
+def identify(docs: DataFrame, model: Model, text: str = "text", out: str = "language") -> DataFrame:
+    """``docs`` with ``out``: a struct of ``code``, ``score`` (0 to 1) and ``known``, from whole texts.
 
     A null text, a text without a letter, and any text if the model knows no
     language get ``und`` and 0. ``code`` is the most similar language; ``known``
@@ -116,7 +114,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         for batch in batches:
             codes, scores, known = [UNKNOWN] * len(batch), np.zeros(len(batch)), np.zeros(len(batch), bool)
             for start in range(0, len(batch), 64):
-                texts = [(i, t) for i, t in enumerate(batch[start:start + 64].to_pylist(), start) if t and LETTER.search(t)]
+                texts = [(i, t) for i, t in enumerate(batch[start:start + 64].to_pylist(), start) if t and any(map(str.isalpha, t))]
                 known[np.array([i for i, _ in texts], int)] = True
                 if texts and model.languages:
                     best, score = model.predict([t for _, t in texts])
@@ -125,7 +123,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
                         known[i] = len(model.languages) < 2 or value >= model.least[code]
             yield pa.StructArray.from_arrays([pa.array(codes, pa.string()), pa.array(scores), pa.array(known)], ["code", "score", "known"])
 
-    return docs.withColumn("language", scored(F.col(text)))
+    return docs.withColumn(out, scored(F.col(text)))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,9 +10,11 @@ Spark then places every piece by its length and its number among equals.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import unicodedata
 import zlib
+from array import array
 from collections import Counter
 from functools import lru_cache
 
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from omnibus.llm.common import per_text, stored
+from omnibus.llm.common import byte_letters, per_text, stored
 from omnibus.sources.tables import read_table
 
 CAPACITY = 2048
@@ -29,6 +31,8 @@ CAPACITY = 2048
 CELLS = 256
 #: Words whose ids a worker keeps; those of further words are worked out each time.
 CACHED_WORDS = 1_000_000
+#: Signs that never share a token with the letters before them. An apostrophe may.
+SIGNS = string.punctuation.replace("'", "")
 
 
 class WordIds(dict):
@@ -40,19 +44,17 @@ class WordIds(dict):
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.model = self.tokenizer.model
-        self.level = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {b: letter for letter, b in byte_letters().items()}
 
     def __missing__(self, word: str) -> bytes:
         if word.isalpha() and word.islower() and (word.isascii() or unicodedata.is_normalized("NFC", word)):
-            letters = word if word.isascii() else self.level.pre_tokenize_str(word)[0][0]
-            tokens = [t.id for t in self.model.tokenize(letters)]
-            ids = struct.pack(f"<{len(tokens)}I", *tokens)
-        elif word[-1:] in (".", ",") and word[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            ids = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+        elif (letters := word.rstrip(SIGNS)) != word and letters.isalpha():
+            ids = self[letters] + self[word[len(letters):]]
         else:
             tokens = self.tokenizer.encode(word, add_special_tokens=False).ids
             ids = struct.pack(f"<{len(tokens)}I", *tokens)

@@ -66,21 +66,25 @@ def segments(scores: list[tuple[int, float]], cost: float = COST) -> list[tuple[
 
     ``scores`` lists the positive words by place; each word between two of them costs ``cost``.
     """
-    kept: list[tuple[int, int, float, float]] = []  # first, last, sum before the segment, sum at its end
+    kept: list[tuple[int, int, float, float, int]] = []  # first, last, sum before it, sum at its end, segment below
     total, place = 0.0, 0
     for at, score in scores:
         total -= cost * (at - place)
         place = at + 1
-        first, last, low, high = at, at, total, total + score
+        first, low, high = at, total, total + score
         total = high
-        while kept:
-            j = next((j for j in range(len(kept) - 1, -1, -1) if kept[j][2] < low), None)
-            if j is None or kept[j][3] >= high:
+        below = len(kept) - 1  # the last segment that starts lower
+        while below >= 0:
+            if kept[below][2] >= low:
+                below = kept[below][4]
+            elif kept[below][3] >= high:
                 break
-            first, low = kept[j][0], kept[j][2]
-            del kept[j:]
-        kept.append((first, last, low, high))
-    return [(a, b, high - low) for a, b, low, high in kept]
+            else:  # both and all between become one
+                first, low, next_below = kept[below][0], kept[below][2], kept[below][4]
+                del kept[below:]
+                below = next_below
+        kept.append((first, at, low, high, below))
+    return [(a, b, high - low) for a, b, low, high, _ in kept]
 
 
 @dataclass
@@ -169,8 +173,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     return model
 
 
-def score_texts(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` with ``toxicity``: a struct of ``score`` (0 to 1) and ``passages``.
+def score_texts(docs: DataFrame, model: Model, text: str = "text", out: str = "toxicity") -> DataFrame:
+    """``docs`` with ``out``: a struct of ``score`` (0 to 1) and ``passages``.
 
     A passage has the places of its first and last word and its sum of log-odds.
     Whole texts are read; a null or empty text has no passage.
@@ -182,7 +186,7 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         return one
 
     kind = "struct<score:double,passages:array<struct<first_word:int,last_word:int,log_odds:double>>>"
-    return docs.withColumn("toxicity", per_text(build, kind)(F.col(text)))
+    return docs.withColumn(out, per_text(build, kind)(F.col(text)))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

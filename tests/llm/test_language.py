@@ -12,11 +12,11 @@ def test_odd_rows(spark, odd):
     rows = language.document_languages(spark, odd).collect()
     assert len(rows) == spark.read.parquet(f"{odd}/documents.parquet").count()
     assert all(0 <= r.score <= 1 and r.lang_pred for r in rows)
-    docs = spark.createDataFrame([(None, "en", 1), ("", "en", 2), ("12 !", "en", 3), ("é", "fr", 4), ("the", None, 5), ("the cat", "en", 6)],
+    docs = spark.createDataFrame([(None, "en", 1), ("", "en", 2), ("12 !", "en", 3), ("é", "fr", 4), ("the", None, 5), ("the cat", "en", 6), ("½ ² ①", "en", 7)],
                                  "text string, lang string, language int")
     model = language.fit(docs)
     got = {r.text: r.language.code for r in language.identify(docs, model).collect()}
-    assert got == {None: "und", "": "und", "12 !": "und", "é": "fr", "the": "en", "the cat": "en"}
+    assert got == {None: "und", "": "und", "12 !": "und", "é": "fr", "the": "en", "the cat": "en", "½ ² ①": "und"}
     unlearned = language.fit(docs.limit(0))
     assert {r.language.code for r in language.identify(docs, unlearned).collect()} == {"und"}
     assert language.identify(docs.limit(0), model).count() == 0

@@ -38,3 +38,13 @@ def test_rows_that_repeat_a_document_stay_once(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
     assert sorted(kept, key=str) == [1, 2, None, None]
+
+
+def test_columns_named_like_intermediate_ones_come_back(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text", "lang").selectExpr(
+        "*", *[f"cast(doc_id as string) as {c}" for c in ("toxicity", "language", "_text", "count", "kept")])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, odd)
+        assert kept.columns == docs.columns
+        rows = kept.where("doc_id is not null").collect()
+        assert rows and all(r[c] == str(r.doc_id) for r in rows for c in docs.columns[3:])

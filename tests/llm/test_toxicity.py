@@ -1,4 +1,5 @@
 import random
+import time
 
 from omnibus.llm import toxicity
 
@@ -21,6 +22,16 @@ def test_segments_match_the_definition():
         assert all(abs(a[2] - b[2]) < 1e-9 for a, b in zip(got, want, strict=True))
 
 
+def test_time_grows_with_the_number_of_hits():
+    """Spread-out hits stay apart, so each one has all earlier segments below it."""
+    def seconds(hits):
+        start = time.process_time()
+        assert len(toxicity.segments([(100 * i, 1.0) for i in range(hits)])) == hits
+        return time.process_time() - start
+
+    assert seconds(400_000) < 20 * max(seconds(100_000), 0.01)
+
+
 def test_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
