@@ -15,16 +15,39 @@ from omnibus.llm.common import stored
 from omnibus.sources.tables import read_table
 
 
+#: Bytes of texts that Spark hands to a Python worker at once; workers and executor hold several copies of them.
+BATCH_BYTES = "8m"
+
+
+def new_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one that no column of ``docs`` has."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` whose doc_id is not in ``ids``.
+
+    The ids are stored first: Spark then knows their size and moves no text if
+    they are few.
+    """
+    return docs.join(stored(ids.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity is below one half."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     model = toxicity.fit(docs.select("doc_id", "text"), read_table(spark, folder, "labels", "doc_id", "toxic"))
-    scored = toxicity.score_texts(docs.select("*", F.col("text").alias("_text")), model, "_text")
-    return scored.where("toxicity.score < 0.5").select(*docs.columns)
+    out = new_name(docs, "toxicity")
+    return toxicity.score_texts(docs, model, out=out).where(F.col(out)["score"] < 0.5).select(*docs.columns)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in one of the corpus's labelled languages; without labels, all that have a letter."""
-    return language.identify(docs, language.fit(docs)).where("language.known").select(*docs.columns)
+    out = new_name(docs, "language")
+    return language.identify(docs, language.fit(docs), out=out).where(F.col(out)["known"]).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,15 +55,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Of rows that repeat a doc_id and text one stays; rows without a doc_id all stay.
     """
-    gone = near_duplicates.link(docs).where("not kept").select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).unionByName(kept.where("doc_id is null"))
+    kept = without(docs, near_duplicates.link(docs).where("not kept"))
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = decontamination.find_items(docs, read_table(spark, folder, "benchmark", "item_id", "text"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, decontamination.find_items(docs, read_table(spark, folder, "benchmark", "item_id", "text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
