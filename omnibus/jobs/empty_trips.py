@@ -101,9 +101,12 @@ def seat_km_by_half_month(spark: SparkSession, folder: str) -> DataFrame:
     return E.seat_km_by_half_month(_eligible(spark, folder))
 
 
-def missing_planned_distance(spark: SparkSession, folder: str) -> DataFrame:
-    """Eligible empty trips with no planned distance."""
-    return E.missing_planned_distance(_eligible(spark, folder))
+def missing_planned_distance(spark: SparkSession, folder: str, check: bool = False) -> DataFrame:
+    """Eligible empty trips with no planned distance; with ``check`` any such trip fails the job."""
+    eligible = _eligible(spark, folder)
+    if check:
+        E.check_planned_distance(eligible)
+    return E.missing_planned_distance(eligible)
 
 
 def match_trips_within(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,13 +126,13 @@ def trips_to_remove(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def empty_trips_report(spark: SparkSession, folder: str, check: bool = False,
-                       near_midnight: str = "drop") -> DataFrame:
+                       near_midnight: str = "drop", out: str | None = None) -> DataFrame:
     """Eligible trips, seat-km per operator and half month, and trips to remove.
 
-    Writes the three tables (after the optional planned-distance check, so a
+    Writes the three tables under ``out``, by default a fresh folder (after the optional planned-distance check, so a
     failing check writes nothing) and returns the matched eligible trips.
     """
-    out = new_output_dir(spark, "empty_trips")
+    out = out or new_output_dir(spark, "empty_trips")
     eligible_path = os.path.join(out, "eligible")
     eligible = _eligible(spark, folder)
     if check:

@@ -57,13 +57,17 @@ def assign_period_slot(spark: SparkSession, folder: str) -> DataFrame:
         "trip_id", "day_type", "half_hour_sod", F.col("period").alias("slot_period"))
 
 
-def disruption_inputs(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the planned and observed period tables; returns the planned one."""
-    out = new_output_dir(spark, "disruption")
+def disruption_inputs(spark: SparkSession, folder: str, tracked: bool = False, out: str | None = None) -> DataFrame:
+    """Writes the planned and observed period tables; returns the planned one.
+
+    With ``tracked`` the observed side comes from the trip log kept by tracking
+    code. The tables lie under ``out``, by default a fresh folder.
+    """
+    out = out or new_output_dir(spark, "disruption")
     periods = _periods(spark, folder)
     planned = P.with_plan_key(P.planned_period_stats(_plan(spark, folder), periods))
     write_table(planned, os.path.join(out, "planned"))
-    observed = P.observed_period_stats(P.observed_half_hour_stats(_observed(spark, folder)), periods)
+    observed = tracked_period_stats(spark, folder) if tracked else observed_period_stats(spark, folder)
     write_table(observed, os.path.join(out, "observed"))
     return spark.read.parquet(os.path.join(out, "planned")).select(
         "plan_key", "plan_date", "service", "direction", "day_type", "period", "departures",

@@ -98,9 +98,12 @@ def pivot_departures(spark: SparkSession, folder: str) -> DataFrame:
     return S.pivot_departures(S.departures_by_slot(_departures(spark, folder)))
 
 
-def coverage_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Timetable keys with no plan parameters or no profile at all."""
-    return S.coverage_violations(_departures(spark, folder), _plan(spark, folder))
+def coverage_violations(spark: SparkSession, folder: str, validate: bool = False) -> DataFrame:
+    """Timetable keys with no plan parameters or no profile at all; with ``validate`` any such key fails the job."""
+    violations = S.coverage_violations(_departures(spark, folder), _plan(spark, folder))
+    if validate:
+        S.check_coverage(violations, ("plan_params", "profile"))
+    return violations
 
 
 def assign_period_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,17 +115,17 @@ def assign_period_range(spark: SparkSession, folder: str) -> DataFrame:
         "plan_date", *K, "slot_sod", "period", "fleet").distinct()
 
 
-def plan_dashboard(spark: SparkSession, folder: str, check: bool = False) -> DataFrame:
+def plan_dashboard(spark: SparkSession, folder: str, check: bool = False, out: str | None = None) -> DataFrame:
     """Trips, fleet, half-hour fleet, capacity, departures and their crosstabs.
 
-    Each table is written under a fresh folder and read back, so later tables
+    Each table is written under ``out``, by default a fresh folder, and read back, so later tables
     start from stored results rather than recomputing the trips. With
     ``check`` the run fails first, listing keys without any plan row; the
     coverage report is written either way.
     """
     import os
     from omnibus.sources.store import new_output_dir, write_table
-    out = new_output_dir(spark, "dashboard")
+    out = out or new_output_dir(spark, "dashboard")
     departures, plan = _stored_inputs(spark, folder, out)
     violations_path = os.path.join(out, "coverage_violations")
     write_table(S.coverage_violations(departures, plan), violations_path)
@@ -148,17 +151,18 @@ def plan_dashboard(spark: SparkSession, folder: str, check: bool = False) -> Dat
     return _by_key(fleet, "slot_sod", "fleet")
 
 
-def fleet_departures_report(spark: SparkSession, folder: str) -> DataFrame:
+def fleet_departures_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Fleet and departures labelled with operator and named period.
 
     Fails when a service is missing from the service dictionary. Writes the
     half-hour departures with operator and period, the 10-minute departures
-    with operator only and the half-hour fleet; returns the labelled fleet.
+    with operator only and the half-hour fleet under ``out``, by default a fresh
+    folder; returns the labelled fleet.
     """
     import os
     from omnibus.operators.intervals import period_table
     from omnibus.sources.store import new_output_dir, write_table
-    out = new_output_dir(spark, "fleet_report")
+    out = out or new_output_dir(spark, "fleet_report")
     codes = read_table(spark, folder, "service_codes")
     departures, plan = _stored_inputs(spark, folder, out)
     S.check_services(departures, codes)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,14 +100,20 @@ REPORT_COLUMNS = ["zone", "plate", "entry_ts", "exit_ts", "dwell_s", "entry_rout
                   "exit_route", "entry_unit", "exit_unit", "service"]
 
 
-def zone_dwell_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Visits with operators and exit service; writes visits, occupancy and roll-ups."""
-    out = new_output_dir(spark, "zone_dwell")
+def zone_dwell_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Visits with operators and exit service.
+
+    Writes the tables ``visits`` (with the numbers of vehicles and visits),
+    ``occupancy``, ``occupancy_by_unit`` and ``dwell_by_unit`` under ``out``, by
+    default a fresh folder.
+    """
+    out = out or new_output_dir(spark, "zone_dwell")
     report_path = os.path.join(out, "visits")
     report = _report(spark, folder)
     numbers = Z.number_vehicles_and_visits(report.select(*Z.VISIT_COLUMNS, "entry_s", "exit_s"))
-    numbered = report.join(numbers.select("zone", "plate", "entry_ts", "vehicle_no", "visit_no"),
-                           ["zone", "plate", "entry_ts"], "left")
+    numbers = numbers.select("vehicle_no", "visit_no", *[F.col(c).alias(f"_{c}") for c in Z.VISIT_COLUMNS])
+    same_visit = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in Z.VISIT_COLUMNS])
+    numbered = report.join(numbers, same_visit, "left").select(*report.columns, "vehicle_no", "visit_no")
     write_table(numbered, report_path)
     stored = spark.read.parquet(report_path)
     occupancy = Z.zone_occupancy(stored)

@@ -83,11 +83,11 @@ def number_vehicles_and_visits(visits: DataFrame) -> DataFrame:
 
     Ranking runs over the distinct plates only, range-partitioned so no task
     holds them all, then joins back; visits are numbered per plate by entry time,
-    then zone.
+    then zone, exit time and routes.
     """
     v = distinct_visits(visits)
     plates = dense_rank_all(v, "plate", "vehicle_no")
-    w = Window.partitionBy("plate").orderBy("entry_ts", "zone")
+    w = Window.partitionBy("plate").orderBy("entry_ts", "zone", "exit_ts", "entry_route", "exit_route")
     return v.join(plates, "plate").withColumn("visit_no", F.row_number().over(w))
 
 
@@ -132,9 +132,13 @@ def attach_exit_service(visits: DataFrame, service_codes: DataFrame) -> DataFram
 def zone_dwell_report(pings: DataFrame, zones: DataFrame, registry: DataFrame,
                       service_codes: DataFrame, min_dwell: int = MIN_DWELL,
                       max_gap: int | None = None) -> DataFrame:
-    """Visits with entry and exit operator and exit service, one row per visit."""
+    """Visits with entry and exit operator and exit service.
+
+    One row per visit, or one per operator if the registry has several for the
+    bus on a date; repeated registry rows count once.
+    """
     v = distinct_visits(zone_visits(pings, zones, min_dwell, max_gap))
-    return attach_exit_service(attach_daily_unit(v, registry), service_codes)
+    return attach_exit_service(attach_daily_unit(v, registry.select("plate", "reg_date", "unit").distinct()), service_codes)
 
 
 def occupancy_bounds(report: DataFrame) -> tuple[int, int] | None:

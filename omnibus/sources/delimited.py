@@ -7,9 +7,11 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
 LATIN_1 = "ISO-8859-1"
+# What the reader puts for a quoted empty field, to tell it from a null; a private character that Latin-1 lacks.
+EMPTY = "\ue000"
 
 
 def with_decimal_comma(df: DataFrame) -> DataFrame:
@@ -40,13 +42,17 @@ def read_delimited(spark: SparkSession, path: str, schema=None, sep: str = ";",
                    encoding: str = LATIN_1) -> DataFrame:
     """Read a folder of delimited text files written with a header row.
 
-    Without ``schema`` every column is read as text.
+    Without ``schema`` every column is read as text. Line breaks within quotes
+    belong to the value; a quoted empty field is an empty string and a bare one null.
     """
-    r = (spark.read.option("header", True).option("sep", sep)
+    r = (spark.read.option("header", True).option("sep", sep).option("multiLine", True).option("emptyValue", EMPTY)
          .option("encoding", encoding).option("enforceSchema", False).option("escape", '"'))
     if schema is not None:
         r = r.schema(schema)
-    return r.csv(path)
+    table = r.csv(path)
+    return table.select(*[
+        F.when(F.col(f"`{f.name}`") != EMPTY, F.col(f"`{f.name}`")).when(F.col(f"`{f.name}`") == EMPTY, "").alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`") for f in table.schema])
 
 
 def read_by_name(spark: SparkSession, path: str, schema: StructType, sep: str = ";",

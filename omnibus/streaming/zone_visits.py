@@ -72,7 +72,8 @@ def start_incremental_zone_visits(spark: SparkSession, source: str, zones: DataF
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("source_file", "batch").parquet(f"{out}_pings"))
         feeds = batch.select("source_file").distinct()
-        pings = spark.read.schema(schema).parquet(f"{out}_pings").join(feeds, "source_file", "left_semi")
+        names = [r.source_file for r in feeds.collect()]  # as many as the batch has feed files; only their folders are read
+        pings = spark.read.schema(schema).parquet(f"{out}_pings").where(F.col("source_file").isin(names))
         # A row without a zone marks each feed, so that one left without visits is replaced too.
         visits = visits_of_batch(pings, zones, min_dwell, halo).unionByName(feeds, allowMissingColumns=True)
         (visits.write.mode("overwrite")
@@ -115,10 +116,13 @@ def incremental_zone_visits_job(spark: SparkSession, folder: str, out: str | Non
     """Zone visits of every ping feed in ``folder`` processed as a stream of files.
 
     Output and checkpoint default to a warehouse folder that belongs to
-    ``folder`` and the visit settings, so a later run takes only new files.
+    ``folder``, the zones and the visit settings, so a later run takes only new
+    files, and changed zones start anew.
     """
-    base = named_output_dir(spark, "incremental_zone_visits", folder, MIN_DWELL, HALO)
-    zones = build_zones(read_table(spark, folder, "zone_vertices"))
+    vertices = read_table(spark, folder, "zone_vertices")
+    shape = vertices.agg(F.sum(F.xxhash64("zone", "vertex_seq", "lat", "lon").cast("decimal(20,0)"))).first()[0]
+    base = named_output_dir(spark, "incremental_zone_visits", folder, MIN_DWELL, HALO, str(shape))
+    zones = build_zones(vertices)
     source = table_path(folder, "gps_pings")
     out = out or os.path.join(base, "visits")
     ckpt = checkpoint or os.path.join(base, "checkpoint")
