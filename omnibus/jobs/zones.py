@@ -13,6 +13,7 @@ from omnibus.operators.spatial import build_zones as _build_zones
 from omnibus.operators.spatial import pings_in_zone as _pings_in_zone
 from omnibus.operators.spatial import pings_near_zone as _pings_near_zone
 from omnibus.plans import zones as Z
+from omnibus.plans.waiting_places import MIN_STANDING, standing_times, waiting_places
 from omnibus.sources.ingest import ingest_daily_registry, ingest_pings
 from omnibus.sources.ingest import ping_rejects
 from omnibus.sources.store import new_output_dir, write_table
@@ -163,3 +164,10 @@ def ping_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def zone_visit_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Zone visits split where two inside pings lie more than 15 minutes apart."""
     return Z.zone_visit_gaps(_pings(spark, folder), _zones(spark, folder))
+
+
+def unmapped_waiting_places(spark: SparkSession, folder: str, min_standing: int = MIN_STANDING) -> DataFrame:
+    """Where buses stand outside all known waiting zones, in cells with at least ``min_standing`` seconds."""
+    path = os.path.join(new_output_dir(spark, "waiting_places"), "standing")
+    write_table(standing_times(_pings(spark, folder), _zones(spark, folder)), path)
+    return waiting_places(spark.read.parquet(path), min_standing)

@@ -114,3 +114,13 @@ def pings_in_zone(pings: DataFrame, zones: DataFrame, halo: float = HALO,
     return near.withColumn(
         "inside", point_in_ring(F.col("lon"), F.col("lat"), F.col("edges"))
     ).drop("edges")
+
+
+def with_containing_zone(pings: DataFrame, zones: DataFrame, cell: float = CELL) -> DataFrame:
+    """Every ping with the ``zone`` it lies strictly within: null if none, one row each if several."""
+    cells = broadcast_if_small(zone_cells(zones, 0.0, cell))
+    p = pings.withColumns({"_cell_lat": _cell(F.col("lat"), cell), "_cell_lon": _cell(F.col("lon"), cell)})
+    inside = ((F.col("_cell_lat") == F.col("cell_lat")) & (F.col("_cell_lon") == F.col("cell_lon"))
+              & F.col("lat").between(F.col("lo_lat"), F.col("hi_lat")) & F.col("lon").between(F.col("lo_lon"), F.col("hi_lon"))
+              & point_in_ring(F.col("lon"), F.col("lat"), F.col("edges")))
+    return p.join(cells, inside, "left").select(*pings.columns, "zone")

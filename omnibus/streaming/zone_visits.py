@@ -43,6 +43,26 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
+def feed_stream(spark: SparkSession, source: str, source_format: str = "parquet", files_per_batch: int | None = None,
+                options: dict | None = None) -> DataFrame:
+    """A stream of the feed files in the folder ``source``, or of one file; the schema is that of the files present."""
+    reader_opts = dict(options or {})
+    if not _is_dir(spark, source):
+        # A single file: watch its folder for files of that name only.
+        source, name = os.path.split(source.rstrip("/"))
+        reader_opts.setdefault("pathGlobFilter", name)
+    schema = spark.read.format(source_format).options(**reader_opts).load(source).schema
+    reader = spark.readStream.format(source_format).schema(schema).options(**reader_opts)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(source)
+
+
+def zones_key(vertices: DataFrame) -> str:
+    """A text that changes with the zones."""
+    return str(vertices.agg(F.sum(F.xxhash64("zone", "vertex_seq", "lat", "lon").cast("decimal(20,0)"))).first()[0])
+
+
 def start_incremental_zone_visits(spark: SparkSession, source: str, zones: DataFrame, out: str,
                                   checkpoint: str, source_format: str = "parquet",
                                   min_dwell: int = MIN_DWELL, halo: float = HALO,
@@ -55,16 +75,8 @@ def start_incremental_zone_visits(spark: SparkSession, source: str, zones: DataF
     Raw pings are kept in ``<out>_pings``. The raw schema is taken from the
     files already present.
     """
-    reader_opts = dict(options or {})
-    if not _is_dir(spark, source):
-        # A single file: watch its folder for files of that name only.
-        source, name = os.path.split(source.rstrip("/"))
-        reader_opts.setdefault("pathGlobFilter", name)
-    schema = spark.read.format(source_format).options(**reader_opts).load(source).schema
-    reader = spark.readStream.format(source_format).schema(schema).options(**reader_opts)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.load(source)
+    stream = feed_stream(spark, source, source_format, files_per_batch, options)
+    schema = stream.schema
     zones = zones.cache()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -120,8 +132,7 @@ def incremental_zone_visits_job(spark: SparkSession, folder: str, out: str | Non
     files, and changed zones start anew.
     """
     vertices = read_table(spark, folder, "zone_vertices")
-    shape = vertices.agg(F.sum(F.xxhash64("zone", "vertex_seq", "lat", "lon").cast("decimal(20,0)"))).first()[0]
-    base = named_output_dir(spark, "incremental_zone_visits", folder, MIN_DWELL, HALO, str(shape))
+    base = named_output_dir(spark, "incremental_zone_visits", folder, MIN_DWELL, HALO, zones_key(vertices))
     zones = build_zones(vertices)
     source = table_path(folder, "gps_pings")
     out = out or os.path.join(base, "visits")
