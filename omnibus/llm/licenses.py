@@ -23,7 +23,7 @@ from omnibus.sources.tables import read_table
 #: Phrases that give a label wherever their words follow one another.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Label, key phrase and usual wording of common notices.
+#: Label, key phrase and wording of common notices and licences.
 TEMPLATES = [
     ("apache", "apache license", "licensed under the apache license version 2 0"),
     ("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
@@ -34,6 +34,49 @@ TEMPLATES = [
     ("mit", "mit license", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mpl", "mozilla public license", "subject to the terms of the mozilla public license"),
+    # Whole licence texts, or the notice that a longer licence asks for.
+    ("agpl", "affero general public license",
+     "under the terms of the gnu affero general public license as published by the free software foundation"),
+    ("apache", "apache license",
+     "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the "
+     "license you may obtain a copy of the license at http www apache org licenses license 2 0 unless required by applicable "
+     "law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties "
+     "or conditions of any kind either express or implied see the license for the specific language governing permissions "
+     "and limitations under the license"),
+    ("bsd", "redistribution and use in source and binary forms",
+     "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+     "following conditions are met 1 redistributions of source code must retain the above copyright notice this list of "
+     "conditions and the following disclaimer 2 redistributions in binary form must reproduce the above copyright notice "
+     "this list of conditions and the following disclaimer in the documentation and or other materials provided with the "
+     "distribution"),
+    ("isc", "permission to use copy modify and or distribute this software",
+     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+     "provided that the above copyright notice and this permission notice appear in all copies the software is provided as "
+     "is and the author disclaims all warranties with regard to this software including all implied warranties of "
+     "merchantability and fitness in no event shall the author be liable for any special direct indirect or consequential "
+     "damages or any damages whatsoever resulting from loss of use data or profits whether in an action of contract "
+     "negligence or other tortious action arising out of or in connection with the use or performance of this software"),
+    ("mit", "permission is hereby granted free of charge",
+     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+     "documentation files the software to deal in the software without restriction including without limitation the rights "
+     "to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to "
+     "whom the software is furnished to do so subject to the following conditions the above copyright notice and this "
+     "permission notice shall be included in all copies or substantial portions of the software the software is provided as "
+     "is without warranty of any kind express or implied including but not limited to the warranties of merchantability "
+     "fitness for a particular purpose and noninfringement in no event shall the authors or copyright holders be liable for "
+     "any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in "
+     "connection with the software or the use or other dealings in the software"),
+    ("unlicense", "free and unencumbered software released into the public domain",
+     "this is free and unencumbered software released into the public domain anyone is free to copy modify publish use "
+     "compile sell or distribute this software either in source code form or as a compiled binary for any purpose commercial "
+     "or non commercial and by any means"),
+    ("zlib", "altered source versions must be plainly marked as such",
+     "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it "
+     "and redistribute it freely subject to the following restrictions 1 the origin of this software must not be "
+     "misrepresented you must not claim that you wrote the original software if you use this software in a product an "
+     "acknowledgment in the product documentation would be appreciated but is not required 2 altered source versions must be "
+     "plainly marked as such and must not be misrepresented as being the original software 3 this notice may not be removed "
+     "or altered from any source distribution"),
 ]
 #: Rarest words that each template is looked up by, besides two of its key phrase.
 LOOKUPS = 8

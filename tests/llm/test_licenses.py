@@ -27,6 +27,16 @@ def test_templates_and_odd_texts(spark):
     assert licenses.scan(docs.limit(0)).count() == 0
 
 
+def test_whole_licences_score_by_their_wording(spark):
+    whole = {label: text for label, _, text in licenses.TEMPLATES if len(text.split()) > 40}
+    assert {"isc", "mit", "bsd", "unlicense", "zlib"} <= set(whole)
+    changed = {label: text.replace(" software ", " program ", 3) for label, text in whole.items()}
+    rows = [(label, f"Some header. {text}. Some footer.", n) for n, texts in enumerate((whole, changed)) for label, text in texts.items()]
+    got = {(r.label, r.n): r.licenses for r in licenses.scan(spark.createDataFrame(rows, "label string, text string, n int")).collect()}
+    assert all(label in got[label, 0].labels.split(",") and got[label, 0].score == 1.0 for label in whole)
+    assert all(0.8 < got[label, 1].score < 1.0 for label in ("mit", "zlib") if changed[label] != whole[label])
+
+
 def test_every_notice_of_a_text_is_found(spark):
     notices = [text for _, _, text in licenses.TEMPLATES]
     texts = {f" {gap} ".join(notices): ",".join(sorted({label for label, _, _ in licenses.TEMPLATES} | {"cc-by", "gpl"})) for gap in (".", "some other words " * 50)}
