@@ -16,7 +16,7 @@ from omnibus.sources.tables import read_table
 
 
 #: Bytes of texts that Spark hands to a Python worker at once; workers and executor hold several copies of them.
-BATCH_BYTES = "8m"
+BATCH_BYTES = "1m"
 
 
 def new_name(docs: DataFrame, name: str) -> str:
