@@ -14,6 +14,7 @@ from omnibus.operators.spatial import pings_in_zone as _pings_in_zone
 from omnibus.operators.spatial import pings_near_zone as _pings_near_zone
 from omnibus.plans import zones as Z
 from omnibus.plans.waiting_places import MIN_STANDING, standing_times, waiting_places
+from omnibus.plans.zone_sequences import daily_sequences, frequent_orders
 from omnibus.sources.ingest import ingest_daily_registry, ingest_pings
 from omnibus.sources.ingest import ping_rejects
 from omnibus.sources.store import new_output_dir, write_table
@@ -171,3 +172,10 @@ def unmapped_waiting_places(spark: SparkSession, folder: str, min_standing: int
     path = os.path.join(new_output_dir(spark, "waiting_places"), "standing")
     write_table(standing_times(_pings(spark, folder), _zones(spark, folder)), path)
     return waiting_places(spark.read.parquet(path), min_standing)
+
+
+def zone_sequences(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
+    """Orders of two to four waiting zones that buses follow on at least ``min_share`` of all bus days."""
+    path = os.path.join(new_output_dir(spark, "zone_sequences"), "days")
+    write_table(daily_sequences(Z.zone_visits(_pings(spark, folder), _zones(spark, folder))), path)
+    return frequent_orders(spark.read.parquet(path), min_share)

@@ -1,4 +1,4 @@
-"""Global ranking without a single-partition window.
+"""Ranking without a window that holds too many rows: over a whole table, and within large groups.
 
 ``Window.orderBy(...)`` with no partition key moves every row into one task.
 Here the distinct values are range-partitioned, each partition numbers its
@@ -33,3 +33,21 @@ def dense_rank_all(df: DataFrame, col: str, out: str, partitions: int | None = N
                    F.lit(0)))
     return (values.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
             .select(col, (F.col("_offset") + F.col("_local")).cast("int").alias(out)))
+
+
+def number_rows(df: DataFrame, keys: list[str], order: str, out: str, width: int = 100_000) -> DataFrame:
+    """Rows numbered from 1 within ``keys``, in the order of the whole number ``order``; nulls come first.
+
+    Rows are numbered within ranges of ``width`` values, each in a task of its
+    own, and moved on by the number of rows in the ranges before. Only these
+    counts, one row per range, are summed over a whole group.
+    """
+    ranged = df.withColumn("_range", F.coalesce(F.floor(F.col(order) / width), F.lit(-1 << 62)))
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_range").alias("_start"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    own = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(order))
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    return (ranged.withColumn("_own", own).join(offsets, [*same, F.col("_range") == F.col("_start")])
+            .select(*df.columns, (F.col("_own") + F.col("_before")).alias(out)))

@@ -90,7 +90,7 @@ def attach_plan_distance(trips: DataFrame, indicators: DataFrame) -> DataFrame:
         F.col("tracking_period").alias("_i_period"), _key("direction").alias("_i_direction"),
         F.col("plan_code").alias("_i_plan_code"), F.col("ind_date").alias("_i_date"),
         "remark", "planned_km",
-    ), max_rows=1_000_000)
+    ))
     return trips.join(
         ind,
         (F.col("tracking_period") == F.col("_i_period"))

@@ -4,17 +4,18 @@ layout that lists departures side by side in day and night blocks.
 The wide layout is produced as a table, not as a spreadsheet: one row per
 operator, service, block and position ``n`` (``convert_timetable``), or the
 same pivoted to one row per operator, service and ``n`` (``wide_timetable``).
-Numbering is a window per (operator, service, block), whose size is one
-service's departures in one block.
+Departures are numbered per (operator, service, block) in ranges of source rows,
+so that a service with many plan files is numbered by many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omnibus.functions.clock import sod_to_hms
 from omnibus.functions.labels import decode_direction
+from omnibus.operators.ranking import number_rows
 from omnibus.operators.sizing import broadcast_if_small
 from omnibus.plans.schedule import check_services, service_units
 
@@ -74,9 +75,9 @@ def convert_timetable(departures: DataFrame, service_codes: DataFrame,
                                       F.col("_band"), F.lit("_"),
                                       decode_direction("direction", "short")))
     )
-    w = Window.partitionBy("unit", "service", "block").orderBy("source_row")
-    return d.select("unit", "service", "public_code", F.row_number().over(w).alias("n"),
-                    "block", sod_to_hms("start_sod").alias("start_time"), "bus_type")
+    return number_rows(d, ["unit", "service", "block"], "source_row", "n").select(
+        "unit", "service", "public_code", F.col("n").cast("int").alias("n"),
+        "block", sod_to_hms("start_sod").alias("start_time"), "bus_type")
 
 
 def wide_timetable(converted: DataFrame) -> DataFrame:

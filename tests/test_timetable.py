@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from omnibus.jobs import timetable as J
+from omnibus.operators.ranking import number_rows
 from omnibus.plans import timetable as T
 from omnibus.sources.ingest import ingest_timetable
 from omnibus.sources.tables import read_table
@@ -58,3 +59,10 @@ def test_unified_timetable_unites_both_layouts(spark, small):
     u = T.unified_timetable(flat, wide_rows)
     n_flat = T.unified_timetable(flat).count()
     assert u.count() == n_flat + wide_rows.where("bus_type IS NOT NULL").count()
+
+
+def test_numbers_continue_over_ranges(spark):
+    rows = [(k, n) for k in ("a", None) for n in [None, 0, 3, 9, 10, 11, 25, 47]]
+    df = spark.createDataFrame(rows, "key string, row long")
+    got = sorted((str(r.key), r.n, r.row) for r in number_rows(df, ["key"], "row", "n", width=10).collect())
+    assert got == sorted((str(k), i % 8 + 1, n) for i, (k, n) in enumerate(rows))
