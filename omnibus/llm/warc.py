@@ -7,10 +7,12 @@ earlier page already holds is stored once; later captures are revisits of it.
 
 from __future__ import annotations
 
+import gzip
+import io
 import re
-import zlib
 from collections.abc import Iterator
 from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +26,10 @@ from omnibus.sources.tables import read_table
 
 VERSION = "WARC/1.1"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-#: Rows in one archive file at most.
-FILE_ROWS = 20_000
+#: An archive file holds so many pages at most, and about so many bytes before compression.
+FILE_ROWS, FILE_BYTES = 20_000, 256 << 20
+#: Bytes of a capture's headers, roughly.
+HEAD_BYTES = 1_500
 RECORD = ("record_id string, record_type string, concurrent_to array<string>, target_uri string, "
           "payload_digest string, fields map<string,string>, payload binary")
 
@@ -88,20 +92,21 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
         ("Content-Type", text("application/warc-fields"))],
         F.concat(field("page-id", F.col("page_id")), field("payload-bytes", F.octet_length("body")),
                  field("refers-to-page", F.when(revisit, F.col("first.page_id")))))
+    mean = pages.agg(F.avg(F.octet_length("html"))).first()[0] or 0
     (rows.select(F.concat_ws("\n", request, response, metadata).alias("value"))
-     .write.option("lineSep", "\n").option("compression", "gzip").option("maxRecordsPerFile", FILE_ROWS).text(path))
+     .write.option("lineSep", "\n").option("compression", "gzip")
+     .option("maxRecordsPerFile", max(1, min(FILE_ROWS, int(FILE_BYTES / (mean + HEAD_BYTES))))).text(path))
 
 
-def parse_records(data: bytes) -> Iterator[dict]:
-    """The records of one unpacked archive; each block's length is taken from its header."""
-    at = 0
-    while (at := data.find(b"WARC/", at)) >= 0:
-        head_end = data.index(b"\r\n\r\n", at)
-        head = [x.partition(":") for x in data[at:head_end].decode("utf-8", "replace").split("\r\n")[1:]]
+def parse_records(archive: BinaryIO) -> Iterator[dict]:
+    """The records of an archive, one at a time; each block's length is taken from its header."""
+    while line := archive.readline():
+        if not line.startswith(b"WARC/"):  # the blank lines after a record
+            continue
+        lines = iter(lambda: archive.readline().rstrip(b"\r\n"), b"")
+        head = [x.decode("utf-8", "replace").partition(":") for x in lines]
         headers = {name.lower(): value.strip() for name, _, value in head}
-        start = head_end + 4
-        at = start + int(headers["content-length"])
-        block, kind, fields = data[start:at], headers.get("content-type", ""), {}
+        block, kind, fields = archive.read(int(headers["content-length"])), headers.get("content-type", ""), {}
         if kind.startswith("application/http"):
             block = block.partition(b"\r\n\r\n")[2]
         elif kind.startswith("application/warc-fields"):
@@ -118,13 +123,10 @@ def parse_records(data: bytes) -> Iterator[dict]:
 def _parse_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for packed in batch.column(0):
-            data, rows, size = packed.as_py(), [], 0
-            unpacked = []
-            while data[:2] == b"\x1f\x8b":  # one gzip member after another
-                member = zlib.decompressobj(31)
-                unpacked.append(member.decompress(data))
-                data = member.unused_data
-            for record in parse_records(b"".join(unpacked) or data):
+            data, rows, size = packed.as_buffer(), [], 0
+            archive = pa.BufferReader(data)
+            zipped = data[:2].to_pybytes() == b"\x1f\x8b"
+            for record in parse_records(gzip.GzipFile(fileobj=archive) if zipped else io.BufferedReader(archive)):
                 rows.append(record)
                 size += len(record["payload"])
                 if size > 4_000_000 or len(rows) >= 5_000:

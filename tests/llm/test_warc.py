@@ -1,5 +1,7 @@
 import base64
+import gzip
 import hashlib
+from pathlib import Path
 
 import pytest
 
@@ -48,3 +50,24 @@ def test_empty_table(spark, scratch_dir):
     none = spark.createDataFrame([], "page_id long, url string, html string, id string, digest string")
     warc.write_archives(none, f"{scratch_dir}/w")
     assert warc.read_records(spark, f"{scratch_dir}/w").count() == 0
+
+
+def test_archives_are_cut_by_bytes_and_read_record_by_record(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 50_000)
+    pages = spark.range(100).selectExpr("id page_id", "'u' url", "repeat(cast(id as string), 4000) html").coalesce(1)
+    warc.write_archives(pages, f"{scratch_dir}/w")
+    files = sorted(Path(scratch_dir, "w").glob("part-*.gz"))
+    assert len(files) > 10 and max(len(gzip.decompress(f.read_bytes())) for f in files) < 100_000
+    read = warc.read_records(spark, f"{scratch_dir}/w").where("record_type = 'response'")
+    assert {bytes(r.payload).decode() for r in read.collect()} == {r.html for r in pages.collect()}
+
+
+def test_plain_archive_of_several_members(spark, scratch_dir):
+    """Other writers pack every record by itself, or none."""
+    record = "WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <{}>\r\nContent-Length: 7\r\n\r\nWARC/1\n\r\n\r\n"
+    texts = [record.format(i).encode() for i in range(3)]
+    Path(scratch_dir, "part-packed.warc.gz").write_bytes(b"".join(map(gzip.compress, texts)))
+    Path(scratch_dir, "part-plain.warc").write_bytes(b"".join(texts))
+    Path(scratch_dir, "part-empty.warc").write_bytes(b"")
+    rows = warc.read_records(spark, scratch_dir).collect()
+    assert sorted(r.record_id for r in rows) == ["<0>", "<0>", "<1>", "<1>", "<2>", "<2>"] and {bytes(r.payload) for r in rows} == {b"WARC/1\n"}
