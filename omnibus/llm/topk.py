@@ -4,23 +4,26 @@ A tree node bounds the score of every vector in it by the query's product with
 its centre plus the query's norm times its radius. Nodes are visited in the
 order of that bound and skipped once it falls below the k-th score so far. A
 query first searches one shard; its k-th score there is where the search of all
-other shards starts.
+other shards starts. A task reads a shard's vectors first, builds their tree once
+and then answers the shard's queries as they come.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from omnibus.llm.common import stored
 from omnibus.sources.tables import read_table
 
-#: Vectors in one shard, and queries searched together, on average.
-SHARD_VECTORS, BLOCK_QUERIES = 20_000, 4_000
+#: Vectors in one shard, on average.
+SHARD_VECTORS = 20_000
 LEAF = 256
 LEAST = np.iinfo(np.int64).min
 
@@ -48,49 +51,78 @@ def build_tree(vectors: np.ndarray) -> tuple[np.ndarray, list]:
     return order, nodes
 
 
-def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
-           floor: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query row, vector id, score) of each query's ``k`` best vectors that reach its ``floor``.
-
-    Integer vectors as float64. Equal scores go to the smaller id; a vector with the query's own id is left out.
-    """
-    by_id = np.argsort(ids, kind="stable")
-    ids, vectors = ids[by_id], vectors[by_id]
-    order, nodes = build_tree(vectors)
-    scale = 1 << max(1, len(ids).bit_length())  # score * scale - row: one number that orders by score, then by id
-    best = np.full((len(queries), k), LEAST, dtype=np.int64)
-    least = floor.astype(np.float64)
-    norms = np.sqrt((queries ** 2).sum(axis=1))
-    bound = lambda node: (queries @ nodes[node][2] + norms * nodes[node][3]) * (1 + 1e-12) + 1e-6
-    heap = [(0.0, 0)] if nodes else []
-    while heap:
-        _, node = heapq.heappop(heap)
-        start, end, _, _, left, right = nodes[node]
-        active = np.flatnonzero(bound(node) >= least)
-        if not len(active):
-            continue
-        if left is not None:
-            for child in (left, right):
-                heapq.heappush(heap, (-float(bound(child)[active].max()), child))
-            continue
-        rows = order[start:end]
-        found = (queries[active] @ vectors[rows].T).astype(np.int64) * scale - rows
-        found[query_ids[active][:, None] == ids[rows][None, :]] = LEAST
-        every = np.concatenate([best[active], found], axis=1)
-        best[active] = np.partition(every, -k, axis=1)[:, -k:]
-        worst = best[active].min(axis=1)
-        least[active] = np.where(worst == LEAST, least[active], np.maximum(least[active], -(-worst // scale)))
-    query, place = np.nonzero(best != LEAST)
-    score = -(-best[query, place] // scale)
-    keep = score >= floor[query]
-    return query[keep], ids[(score * scale - best[query, place])[keep]], score[keep]
-
-
-def _matrix(column: pd.Series, width: int) -> np.ndarray:
-    out = np.zeros((len(column), width))
-    for i, x in enumerate(column):
-        out[i, :len(x)] = x
-    return out
+class Shard:
+    """The vectors of one shard, whole numbers as float64, with their ball tree."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        by_id = np.argsort(ids, kind="stable")
+        self.ids, self.vectors = ids[by_id], vectors[by_id]
+        self.order, self.nodes = build_tree(self.vectors)
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, floor: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query row, vector id, score) of each query's ``k`` best vectors that reach its ``floor``.
+
+        Equal scores go to the smaller id; a vector with the query's own id is left out.
+        """
+        ids, vectors, order, nodes = self.ids, self.vectors, self.order, self.nodes
+        scale = 1 << max(1, len(ids).bit_length())  # score * scale - row: one number that orders by score, then by id
+        best = np.full((len(queries), k), LEAST, dtype=np.int64)
+        least = floor.astype(np.float64)
+        norms = np.sqrt((queries ** 2).sum(axis=1))
+        bound = lambda node: (queries @ nodes[node][2] + norms * nodes[node][3]) * (1 + 1e-12) + 1e-6
+        heap = [(0.0, 0)] if nodes else []
+        while heap:
+            _, node = heapq.heappop(heap)
+            start, end, _, _, left, right = nodes[node]
+            active = np.flatnonzero(bound(node) >= least)
+            if not len(active):
+                continue
+            if left is not None:
+                for child in (left, right):
+                    heapq.heappush(heap, (-float(bound(child)[active].max()), child))
+                continue
+            rows = order[start:end]
+            found = (queries[active] @ vectors[rows].T).astype(np.int64) * scale - rows
+            found[query_ids[active][:, None] == ids[rows][None, :]] = LEAST
+            every = np.concatenate([best[active], found], axis=1)
+            best[active] = np.partition(every, -k, axis=1)[:, -k:]
+            worst = best[active].min(axis=1)
+            least[active] = np.where(worst == LEAST, least[active], np.maximum(least[active], -(-worst // scale)))
+        query, place = np.nonzero(best != LEAST)
+        score = -(-best[query, place] // scale)
+        keep = score >= floor[query]
+        return query[keep], ids[(score * scale - best[query, place])[keep]], score[keep]
+
+
+def _matrix(lists: pa.ListArray, width: int) -> np.ndarray:
+    """One row per list, filled up with zeros or cut to ``width``."""
+    sizes = lists.value_lengths().to_numpy()
+    out = np.zeros((len(lists), max(width, sizes.max(initial=0))))
+    out[np.arange(out.shape[1]) < sizes[:, None]] = lists.flatten().to_numpy()
+    return out[:, :width]
+
+
+def _answers(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Search shard after shard; each one's vectors (no floor) come before its queries."""
+    now, held, shard = None, [], None
+    for batch in batches:
+        shards, asks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("shard", "asks"))
+        starts = np.flatnonzero(np.diff(2 * shards + asks, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(shards)], strict=True):
+            rows = batch.slice(start, end - start)
+            if shards[start] != now:
+                now, held, shard = shards[start], [], None
+            if not asks[start]:
+                held.append(rows)
+                continue
+            if shard is None and held:
+                table, held = pa.Table.from_batches(held).combine_chunks(), []
+                lists = table["vector"].chunk(0)
+                shard = Shard(table["id"].to_numpy(), _matrix(lists, lists.value_lengths().to_numpy().max()))
+            if shard is not None:
+                ids = rows.column("id").to_numpy()
+                query, vec, score = shard.search(ids, _matrix(rows.column("vector"), shard.vectors.shape[1]), rows.column("floor").to_numpy(), k)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[query]), pa.array(vec), pa.array(score)], ["query_id", "vec_id", "score"])
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -101,31 +133,20 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     scores go to the smaller id. A query without any other vector has no row.
     """
     shards = max(1, -(-vectors.count() // SHARD_VECTORS))
-    blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
-    part = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")
-    rows = (vectors.select("vec_id", "vector").withColumn("shard", part(shards, "shard"))
-            .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"),
-                           part(blocks, "block").alias("block"), part(shards, "home").alias("home"))
-
-    def both(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if not len(left) or not len(right):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        width = max(left["vector"].map(len).max(), right["query"].map(len).max())
-        query_ids = right["query_id"].to_numpy()
-        query, vec, score = search(left["vec_id"].to_numpy(), _matrix(left["vector"], width), query_ids,
-                                   _matrix(right["query"], width), right["floor"].to_numpy(), k)
-        return pd.DataFrame({"query_id": query_ids[query], "vec_id": vec, "score": score})
+    part = lambda seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(shards)).cast("int")
+    own = [F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<long>").alias("vector")]
+    rows = vectors.select(part("shard").alias("shard"), F.lit(False).alias("asks"), *own, F.lit(0).cast("long").alias("floor"))
+    asked = queries.select(part("home").alias("home"), F.lit(True).alias("asks"), *own)
 
     def searched(asking: DataFrame) -> DataFrame:
-        return (rows.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block"))
-                .applyInPandas(both, "query_id long, vec_id long, score long"))
+        both = rows.unionByName(asking.select(*rows.columns)).repartition("shard").sortWithinPartitions("shard", "asks")
+        return both.mapInArrow(partial(_answers, k=k), "query_id long, vec_id long, score long")
 
     none = -(1 << 62)
     first = stored(searched(asked.withColumns({"shard": F.col("home"), "floor": F.lit(none).cast("long")})), "top-k-first")
     floors = (first.groupBy("query_id").agg(F.min("score").alias("least"), F.count(F.lit(1)).alias("n"))
-              .select("query_id", F.when(F.col("n") >= k, F.col("least")).alias("least")))
-    others = (asked.join(floors, "query_id", "left").withColumn("floor", F.coalesce("least", F.lit(none).cast("long")))
+              .select(F.col("query_id").alias("id"), F.when(F.col("n") >= k, F.col("least")).alias("least")))
+    others = (asked.join(floors, "id", "left").withColumn("floor", F.coalesce("least", F.lit(none).cast("long")))
               .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where("shard <> home"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (first.unionByName(searched(others)).withColumn("rank", F.row_number().over(order))
