@@ -1,7 +1,11 @@
 import os
 import zlib
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
+from hypothesis import given
+from hypothesis import strategies as st
 
 from omnibus.llm import packing
 
@@ -29,6 +33,28 @@ def test_bins_are_filled_within_their_capacity():
     assert packing.plan_bins({}) == []
 
 
+@given(st.lists(st.integers(1, 12), min_size=1, max_size=9), st.integers(12, 40))
+def test_no_combination_fills_a_bin_better(lengths, capacity):
+    counts = Counter(lengths)
+    chosen, longest = packing.fullest(counts, capacity), max(lengths)
+    rest = sorted(lengths)[:-1]
+    best = max(longest + sum(own) for n in range(len(rest) + 1) for own in combinations(rest, n) if longest + sum(own) <= capacity)
+    assert sum(chosen) == best and longest in chosen and not Counter(chosen) - counts
+
+
+def test_pieces_hold_the_whole_tokenizers_ids(spark, small):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_str(packing.read_vocabulary())
+    docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text")
+    want = set()
+    for r in docs.collect():
+        ids = np.array([*whole.encode(r.text or "", add_special_tokens=False).ids, 0], "<u4")
+        want |= {(r.doc_id, i // 2048, i, len(ids[i:i + 2048]), zlib.crc32(ids[i:i + 2048].tobytes())) for i in range(0, len(ids), 2048)}
+    got = packing.packed_documents(spark, small).select("doc_id", "piece", "start", "length", "ids_crc32").collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
 def test_pieces_cover_sequences_without_gaps(spark, odd):
     rows = packing.packed_documents(spark, odd).collect()
     documents, sequences = {}, {}
