@@ -4,7 +4,9 @@ Passages of all documents form a TF-IDF matrix over the items' rarest words. A
 randomised singular value decomposition, summed up by Spark, gives the latent
 space in which passages are compared with items by cosine. A candidate counts
 if most of the item's words follow in the same order near the passage, and so
-do those of its last part, where the answer stands.
+do those of its last part, where the answer stands. A paraphrase may lack the
+very words that stand for an item, so passages that hold enough of its other
+words are candidates too.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ ITEM_WORDS = 8
 #: A passage has 2 * STEP words and begins every STEP words.
 STEP = 32
 COSINE, SHARED, ANSWER_SHARED = 0.4, 0.6, 0.5
+#: Part of an item, its most common words, that isn't looked up to find passages with enough of its words.
+COMMON = 0.4
 
 
 def common_length(a: list[bytes], b: list[bytes]) -> int:
@@ -44,23 +48,27 @@ def common_length(a: list[bytes], b: list[bytes]) -> int:
     return len(a) - row.bit_count()
 
 
-def passages(words: list[bytes], ids: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Listed words by passage: the words' ids, where each passage's ids start, and the passages.
+def numbers(words: list[bytes], ids: dict[bytes, int]) -> np.ndarray:
+    """Each word's number in ``ids``, or -1."""
+    return np.fromiter(map(ids.get, words, repeat(-1)), np.int64, len(words))
+
+
+def passages(listed: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words numbered below ``size`` by passage: the words' ids, where each passage's ids start, and the passages.
 
     Every place lies in two passages but for the first ones. A passage of a
     longer text needs two different words, since one alone is no sign of an item.
     """
-    listed = np.fromiter(map(ids.get, words, repeat(-1)), np.int64, len(words))
-    places = np.flatnonzero(listed >= 0)
+    places = np.flatnonzero((listed >= 0) & (listed < size))
     step, word = places // STEP, listed[places]
-    code = np.sort(np.concatenate([step, step[step > 0] - 1]) * len(ids) + np.concatenate([word, word[step > 0]]))
-    if len(code) and len(words) > STEP:
-        passage = code // len(ids)
+    code = np.sort(np.concatenate([step, step[step > 0] - 1]) * size + np.concatenate([word, word[step > 0]]))
+    if len(code) and len(listed) > STEP:
+        passage = code // size
         different = np.bincount(passage[np.flatnonzero(np.diff(code, prepend=-1))])
         code = code[different[passage] > 1]
-    passage = code // max(len(ids), 1)
+    passage = code // max(size, 1)
     starts = np.flatnonzero(np.diff(passage, prepend=-1))
-    return code - passage * len(ids), starts, passage[starts]
+    return code - passage * size, starts, passage[starts]
 
 
 def _word_documents(batches: Iterator[pa.RecordBatch], ids: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +85,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], ids: dict[bytes, int], idf: np.nd
     total, seen = np.zeros(probe.shape, np.float32), np.zeros(len(probe), bool)
     for batch in batches:
         for text in batch.column(0):
-            at, starts, _ = passages(words_of(text.as_py()), ids)
+            at, starts, _ = passages(numbers(words_of(text.as_py()), ids), len(ids))
             if len(at):
                 value = idf[at][:, None]
                 rows = np.add.reduceat(value * probe[at], starts, axis=0)
@@ -167,29 +175,75 @@ def text_search(items: list[tuple[int, list[bytes]]], ids: dict[bytes, int], idf
     basis = latent_space(sketch / max(texts, 1) + matrix.T @ (matrix @ probe), probe).astype(np.float32) if items else None
 
     def build():
-        latent = matrix @ basis if items else None
+        latent, (every, by_words) = matrix @ basis if items else None, word_search(items, ids)
         if items:
             latent /= np.linalg.norm(latent, axis=1, keepdims=True) + 1e-9
 
+        def compare(words: list[bytes], i: int, p: int, cosine: float, best: dict[int, dict]) -> None:
+            item_id, item = items[i]
+            around = words[max(0, p * STEP - len(item)):(p + 2) * STEP + len(item)]
+            shared, answer = common_length(item, around) / len(item), item[-max(1, len(item) // 4):]
+            if shared >= SHARED and common_length(answer, around) >= ANSWER_SHARED * len(answer) and shared > best.get(item_id, {"shared": 0})["shared"]:
+                best[item_id] = {"item_id": item_id, "cosine": cosine, "shared": shared, "first_word": p * STEP}
+
         def search(data: bytes) -> list[dict]:
-            words, best = words_of(data), {}
-            at, starts, found = passages(words, ids)
-            if not len(at):
-                return []
-            own = np.add.reduceat(idf[at][:, None] * basis[at], starts, axis=0)
-            # Against the passage's length in the space: other words around an item that it doesn't hold must not count.
-            cosine = own @ latent.T / (np.linalg.norm(own, axis=1, keepdims=True) + 1e-9)
-            for row, i in zip(*np.nonzero(cosine >= COSINE), strict=True):
-                p, (item_id, item) = int(found[row]), items[i]
-                around = words[max(0, p * STEP - len(item)):(p + 2) * STEP + len(item)]
-                shared, answer = common_length(item, around) / len(item), item[-max(1, len(item) // 4):]
-                if shared >= SHARED and common_length(answer, around) >= ANSWER_SHARED * len(answer) and shared > best.get(item_id, {"shared": 0})["shared"]:
-                    best[item_id] = {"item_id": item_id, "cosine": float(cosine[row, i]), "shared": shared, "first_word": p * STEP}
-            return list(best.values())
+            words, best, rest = words_of(data), {}, {}
+            listed = numbers(words, every)
+            at, starts, found = passages(listed, len(ids))
+            if len(at):
+                own = np.add.reduceat(idf[at][:, None] * basis[at], starts, axis=0)
+                # Against the passage's length in the space: other words around an item that it doesn't hold must not count.
+                cosine = own @ latent.T / (np.linalg.norm(own, axis=1, keepdims=True) + 1e-9)
+                for row, i in zip(*np.nonzero(cosine >= COSINE), strict=True):
+                    compare(words, i, int(found[row]), float(cosine[row, i]), best)
+            for i, near in by_words(listed):
+                item_id, item = items[i]
+                around = words[max(0, near[0] * STEP - len(item)):(near[-1] + 2) * STEP + len(item)]  # of all these passages
+                if item_id not in best and common_length(item, around) >= SHARED * len(item):
+                    for p in near:
+                        row = np.searchsorted(found, p)
+                        compare(words, i, p, float(cosine[row, i]) if row < len(found) and found[row] == p else 0.0, rest)
+            return [*best.values(), *rest.values()]
         return search
     return build
 
 
+def word_search(items: list[tuple[int, list[bytes]]], ids: dict[bytes, int]):
+    """What lists the items and passages of a text where ``SHARED`` of an item's words may stand, whichever they are.
+
+    No such passage is left out: one that lacks more of an item's looked-up words
+    than a paraphrase may drop can't hold enough words. Items whose words all
+    stand for them are left to the latent space. The search takes a text's words
+    as numbered by the first result, which continues ``ids``.
+    """
+    held = Counter(w for _, own in items for w in set(own))
+    every, looked_up, need = dict(ids), [], np.full(len(items), np.inf)
+    for i, (_, own) in enumerate(items):
+        count, left = Counter(own), len(own)
+        if len(count) > ITEM_WORDS:
+            for w in sorted(count, key=lambda w: (held[w], w)):
+                if left <= COMMON * len(own):
+                    break
+                looked_up.append((every.setdefault(w, len(every)), i, count[w]))
+                left -= count[w]
+            need[i] = SHARED * len(own) - left - 1e-6
+    counts = np.zeros((len(every), len(items)), np.int32)
+    for w, i, n in looked_up:
+        counts[w, i] = n
+    looked_up_for = np.ascontiguousarray(counts.T > 0)
+
+    def search(listed: np.ndarray) -> Iterator[tuple[int, list[int]]]:
+        places = np.flatnonzero(listed >= 0)
+        at, seen = listed[places], np.zeros(len(every), bool)
+        seen[at] = True
+        for i in np.flatnonzero(np.add.reduce(counts[np.flatnonzero(seen)], axis=0, dtype=np.int32) >= need).tolist():
+            own, size, first = places[looked_up_for[i][at]], len(items[i][1]), np.arange(0, len(listed), STEP)
+            near = np.flatnonzero(np.searchsorted(own, first + 2 * STEP + size) - np.searchsorted(own, first - size) >= need[i])
+            if len(near):
+                yield i, near.tolist()
+    return every, search
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in every document."""
     return find_items(read_table(spark, folder, "documents", "doc_id", "text"), read_table(spark, folder, "benchmark", "item_id", "text"))

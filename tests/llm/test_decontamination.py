@@ -61,6 +61,29 @@ def test_items_are_found_in_a_corpus_of_any_size(spark, medium):
             assert item_id in {x["item_id"] for x in search(b" ".join([*text[:at], *own, *text[at:]]))}
 
 
+def test_items_without_the_words_that_stand_for_them(spark):
+    words = [f"w{chr(97 + i)}" for i in range(24)]  # made up for the test
+    common = words[8:]
+    docs = [(1, " ".join(common)), (2, " ".join(["other"] * 300 + common + ["other"] * 300)), (3, " ".join(common[::-1])), (4, " ".join(common[:12]))]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = dc.find_items(table, spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, round(r.shared, 3)) for r in found) == [(1, 7, 0.667), (2, 7, 0.667)]
+
+
+def test_passages_with_enough_words_of_an_item():
+    rng, words = random.Random(8), [b"%d" % i for i in range(40)]
+    items = [(i, [words[int(40 * rng.random() ** 2)] for _ in range(rng.randint(9, 30))]) for i in range(20)]
+    for _ in range(60):
+        text = [rng.choice(words + [b"x"] * 80) for _ in range(rng.randint(0, 300))]
+        every, search = dc.word_search(items, {})
+        listed = {(i, p) for i, near in search(dc.numbers(text, every)) for p in near}
+        for i, (_, item) in enumerate(items):
+            for p in range(-(-len(text) // dc.STEP)):
+                around = text[max(0, p * dc.STEP - len(item)):(p + 2) * dc.STEP + len(item)]
+                if len(set(item)) > dc.ITEM_WORDS and dc.common_length(item, around) >= dc.SHARED * len(item):
+                    assert (i, p) in listed
+
+
 def test_odd_rows(spark, odd):
     assert dc.contaminated_documents(spark, odd).count() > 0
     docs = spark.createDataFrame([(1, None, 1), (2, "", 1), (3, "one two three four", 1)], "doc_id long, text string, item_id int")
