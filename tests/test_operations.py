@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -10,6 +11,7 @@ import numpy as np
 import pytest
 
 from omnibus.jobs import empty_trips, operations, schedule
+from omnibus.operators import pairing
 from omnibus.operators.pairing import pair_in_order
 from omnibus.plans import registry, travel_times
 from omnibus.sources.ingest import ingest_daily_registry, ingest_observed_trips, ingest_timetable
@@ -46,6 +48,26 @@ def test_pairs_by_brute_force():
         assert pair_in_order(np.array(starts, int), np.array(others, int), tolerance).tolist() == best_pairs(starts, others, tolerance)
 
 
+def test_pairing_in_blocks_gives_the_same_pairs(monkeypatch):
+    rng = np.random.default_rng(6)
+    for _ in range(200):
+        starts, others = (np.sort(rng.integers(0, 60, rng.integers(0, 40))) for _ in range(2))
+        monkeypatch.setattr(pairing, "KEPT_PAIRS", 1 << 20)
+        whole = pair_in_order(starts, others, 9).tolist()
+        monkeypatch.setattr(pairing, "KEPT_PAIRS", int(rng.integers(1, 40)))
+        assert pair_in_order(starts, others, 9).tolist() == whole
+
+
+def test_pairing_many_times_takes_little_memory():
+    rng = np.random.default_rng(7)
+    starts, others = np.sort(rng.integers(0, 86400, 20_000)), np.sort(rng.integers(0, 86400, 20_000))
+    tracemalloc.start()
+    pair_in_order(starts, others, 1800)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 << 20
+
+
 @FOLDERS
 def test_each_planned_departure_has_its_trip(spark, request, scale):
     folder = request.getfixturevalue(scale)
