@@ -69,9 +69,12 @@ def pair_in_order(starts: np.ndarray, others: np.ndarray, tolerance: int) -> np.
 
 def paired_places(tolerance: int):
     """A column function: the places that ``pair_in_order`` gives for two arrays of whole numbers."""
+    def numbers(row: pa.ListScalar) -> np.ndarray:
+        return np.zeros(0, np.int64) if row.values is None else row.values.to_numpy(zero_copy_only=False).astype(np.int64)
+
     @F.arrow_udf("array<int>")
     def places(starts: pa.Array, others: pa.Array) -> pa.Array:
-        rows = [[] if x is None else x.to_numpy(zero_copy_only=False).astype(np.int64) for x in (r.values for r in starts)]
-        partners = [np.zeros(0, np.int64) if x is None else x.to_numpy(zero_copy_only=False).astype(np.int64) for x in (r.values for r in others)]
-        return pa.array([pair_in_order(a, b, tolerance).tolist() for a, b in zip(rows, partners)], pa.list_(pa.int32()))
+        found = [pair_in_order(numbers(a), numbers(b), tolerance).astype(np.int32) for a, b in zip(starts, others, strict=True)]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
     return places
