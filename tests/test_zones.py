@@ -8,6 +8,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
+from omnibus.jobs import zones
 from omnibus.operators.runs import flagged_runs
 from omnibus.operators.spatial import build_zones, point_in_ring, pings_in_zone, ring_edges
 from omnibus.plans import zones as Z
@@ -161,3 +162,11 @@ def test_dense_rank_all_matches_sorted_order(spark):
     got = sorted((r.plate, r.vehicle_no) for r in dense_rank_all(df, "plate", "vehicle_no", 5).collect())
     want = [(p, i + 1) for i, p in enumerate(sorted({p for p in plates if p is not None}))]
     assert got == want
+
+
+def test_typed_pings_of_a_date_lie_together(spark, small, scratch_dir):
+    for table in ("gps_pings", "zone_vertices"):
+        spark.read.parquet(f"{small}/{table}.parquet").repartition(6).write.parquet(f"{scratch_dir}/{table}.parquet")
+    typed = zones.ingest_pings_job(spark, scratch_dir)
+    dates = [f.rsplit("/", 2)[1] for f in typed.inputFiles()]
+    assert len(dates) == len(set(dates)) > 1
