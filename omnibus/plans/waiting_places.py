@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from omnibus.operators.components import connected_components
 from omnibus.operators.spatial import with_containing_zone
+from omnibus.sources.store import new_output_dir, write_table
 
 HOUR = 3600
 MAX_GAP, MIN_STANDING = 900, 600
@@ -27,17 +28,26 @@ def thousandths(degrees: str) -> Column:
 
 def standing_times(pings: DataFrame, zones: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """Seconds that each bus stood in each cell outside all zones: ``cell``, ``plate``, ``standing_s`` above 0."""
-    seen = with_containing_zone(pings.select("plate", "ts_s", "lat", "lon"), zones).groupBy("plate", "ts_s", "lat", "lon").agg(
-        F.max(F.col("zone").isNotNull()).alias("inside"))
-    cell = F.when(~F.col("inside"), thousandths("lat") * COLUMNS + thousandths("lon"))  # null within a zone
-    rows = seen.select("plate", F.floor(F.col("ts_s") / HOUR).alias("hour"), F.struct("ts_s", "lat", "lon", cell.alias("cell")).alias("ping"))
-    before = F.lag("ping").over(Window.partitionBy("plate", "hour").orderBy("ping"))
-    within = rows.select("plate", before.alias("a"), F.col("ping").alias("b"))
-    ends = rows.groupBy("plate", "hour").agg(F.min("ping").alias("b"), F.max("ping").alias("a"))
-    across = ends.select("plate", "hour", "b").join(ends.select("plate", (F.col("hour") + 1).alias("hour"), "a"), ["plate", "hour"]).select("plate", "a", "b")
-    seconds = F.col("b.ts_s") - F.col("a.ts_s")
-    return (within.unionByName(across).where((F.col("a.cell") == F.col("b.cell")) & seconds.between(1, max_gap))
-            .groupBy(F.col("a.cell").alias("cell"), "plate").agg(F.sum(seconds).alias("standing_s")))
+    placed = with_containing_zone(pings.select("plate", "ts_s", "lat", "lon"), zones).select(
+        "plate", F.floor(F.col("ts_s") / HOUR).alias("hour"), "ts_s", "lat", "lon", F.col("zone").isNotNull().alias("inside"),
+        (thousandths("lat") * COLUMNS + thousandths("lon")).alias("cell"))
+    # Pings move once, by bus and hour: equal ones meet there, and the order is made there too.
+    seen = placed.repartition("plate", "hour").groupBy("plate", "hour", "ts_s", "lat", "lon").agg(
+        F.max("inside").alias("inside"), F.first("cell").alias("cell"))
+    cell = F.when(~F.col("inside"), F.col("cell"))  # null within a zone
+    rows = seen.select("plate", "hour", F.struct("ts_s", "lat", "lon", cell.alias("cell")).alias("ping"))
+    before, seconds = F.lag("ping").over(Window.partitionBy("plate", "hour").orderBy("ping")), F.col("b.ts_s") - F.col("a.ts_s")
+    stood = (F.col("a.cell") == F.col("b.cell")) & seconds.between(1, max_gap)
+    hours = rows.select("plate", "hour", before.alias("a"), F.col("ping").alias("b")).groupBy("plate", "hour", F.col("b.cell").alias("cell")).agg(
+        F.sum(F.when(stood, seconds)).alias("standing_s"), F.min("b").alias("first"), F.max("b").alias("last"))
+    path = new_output_dir(pings.sparkSession, "standing_hours")  # stored, since the hours are read three times
+    write_table(hours, path)
+    hours = pings.sparkSession.read.schema(hours.schema).parquet(path)
+    ends = hours.groupBy("plate", "hour").agg(F.min("first").alias("b"), F.max("last").alias("a"))
+    across = ends.select("plate", "hour", "b").join(ends.select("plate", (F.col("hour") + 1).alias("hour"), "a"), ["plate", "hour"])
+    return (across.where(stood).select(F.col("a.cell").alias("cell"), "plate", seconds.alias("standing_s"))
+            .unionByName(hours.where("standing_s > 0").select("cell", "plate", "standing_s"))
+            .groupBy("cell", "plate").agg(F.sum("standing_s").alias("standing_s")))
 
 
 def waiting_places(standing: DataFrame, min_standing: int = MIN_STANDING) -> DataFrame:

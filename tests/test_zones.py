@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from omnibus.jobs import zones
 from omnibus.operators.runs import flagged_runs
 from omnibus.operators.spatial import build_zones, point_in_ring, pings_in_zone, ring_edges
+from omnibus.plans import waiting_places
 from omnibus.plans import zones as Z
 
 # A concave ring (an L shape) given out of order, plus a triangle; binary
@@ -170,3 +171,12 @@ def test_typed_pings_of_a_date_lie_together(spark, small, scratch_dir):
     typed = zones.ingest_pings_job(spark, scratch_dir)
     dates = [f.rsplit("/", 2)[1] for f in typed.inputFiles()]
     assert len(dates) == len(set(dates)) > 1
+
+
+def test_standing_times_look_up_each_ping_once(spark, small, monkeypatch):
+    seen, place = spark.sparkContext.accumulator(0), waiting_places.with_containing_zone
+    count = F.udf(lambda x: seen.add(1) or x, "double").asNondeterministic()
+    monkeypatch.setattr(waiting_places, "with_containing_zone", lambda p, z: place(p.withColumn("lat", count("lat")), z))
+    pings = zones._pings(spark, small)
+    waiting_places.standing_times(pings, zones._zones(spark, small)).collect()
+    assert seen.value == pings.count()
