@@ -48,3 +48,10 @@ def test_columns_named_like_intermediate_ones_come_back(spark, odd):
         assert kept.columns == docs.columns
         rows = kept.where("doc_id is not null").collect()
         assert rows and all(r[c] == str(r.doc_id) for r in rows for c in docs.columns[3:])
+
+
+def test_documents_with_most_of_an_items_words_go(spark, scratch_dir):
+    words = [f"w{c}" for c in string.ascii_lowercase[:24]]  # made up for the test
+    spark.createDataFrame([(1, " ".join(words))], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, " ".join(words[8:])), (2, " ".join(words[:7:-1]))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_benchmark_items(spark, docs, scratch_dir).collect()] == [2]
