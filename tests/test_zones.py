@@ -13,6 +13,7 @@ from omnibus.operators.runs import flagged_runs
 from omnibus.operators.spatial import build_zones, point_in_ring, pings_in_zone, ring_edges
 from omnibus.plans import waiting_places
 from omnibus.plans import zones as Z
+from omnibus.sources.ingest import ingest_pings
 
 # A concave ring (an L shape) given out of order, plus a triangle; binary
 # fractions keep the boundary tests exact.
@@ -165,18 +166,24 @@ def test_dense_rank_all_matches_sorted_order(spark):
     assert got == want
 
 
-def test_typed_pings_of_a_date_lie_together(spark, small, scratch_dir):
-    for table in ("gps_pings", "zone_vertices"):
-        spark.read.parquet(f"{small}/{table}.parquet").repartition(6).write.parquet(f"{scratch_dir}/{table}.parquet")
+def raw_pings(spark):
+    """Raw pings of two buses on five days, made up for the test."""
+    rows = [(f"AB{bus}", str(-33.5 + k % 3 / 1000), "-70.6", f"2024030{day}0{k // 60}{k % 60:02d}00", None, f"gps_2024030{day}.csv")
+            for bus in range(2) for day in range(1, 6) for k in range(120)]
+    return spark.createDataFrame(rows, "plate string, lat string, lon string, gps_time string, route string, source_file string")
+
+
+def test_typed_pings_of_a_date_lie_together(spark, scratch_dir):
+    raw_pings(spark).repartition(6).write.parquet(f"{scratch_dir}/gps_pings.parquet")
     typed = zones.ingest_pings_job(spark, scratch_dir)
     dates = [f.rsplit("/", 2)[1] for f in typed.inputFiles()]
-    assert len(dates) == len(set(dates)) > 1
+    assert len(dates) == len(set(dates)) == 5 and typed.count() == 1200
 
 
-def test_standing_times_look_up_each_ping_once(spark, small, monkeypatch):
+def test_standing_times_look_up_each_ping_once(spark, monkeypatch):
     seen, place = spark.sparkContext.accumulator(0), waiting_places.with_containing_zone
     count = F.udf(lambda x: seen.add(1) or x, "double").asNondeterministic()
     monkeypatch.setattr(waiting_places, "with_containing_zone", lambda p, z: place(p.withColumn("lat", count("lat")), z))
-    pings = zones._pings(spark, small)
-    waiting_places.standing_times(pings, zones._zones(spark, small)).collect()
-    assert seen.value == pings.count()
+    corners = spark.createDataFrame([(1, i, *c) for i, c in enumerate([(0.0, 0.0), (0.0, 1.0), (1.0, 0.0)])], "zone long, vertex_seq int, lat double, lon double")
+    waiting_places.standing_times(ingest_pings(raw_pings(spark), with_epoch=True), build_zones(corners)).collect()
+    assert seen.value == 1200
