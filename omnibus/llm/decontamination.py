@@ -5,8 +5,8 @@ randomised singular value decomposition, summed up by Spark, gives the latent
 space in which passages are compared with items by cosine. A candidate counts
 if most of the item's words follow in the same order near the passage, and so
 do those of its last part, where the answer stands. A paraphrase may lack the
-very words that stand for an item, so passages that hold enough of its other
-words are candidates too.
+very words that stand for an item, and a short item may be lost among words of
+others, so all passages that hold enough of an item's words are candidates too.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ def common_length(a: list[bytes], b: list[bytes]) -> int:
     for i, w in enumerate(a):
         places[w] = places.get(w, 0) | 1 << i
     full = row = (1 << len(a)) - 1
-    for w in b:
-        if hit := row & places.get(w, 0):
+    for held in filter(None, map(places.get, b)):
+        if hit := row & held:
             row = (row + hit | row - hit) & full
     return len(a) - row.bit_count()
 
@@ -187,7 +187,7 @@ def text_search(items: list[tuple[int, list[bytes]]], ids: dict[bytes, int], idf
                 best[item_id] = {"item_id": item_id, "cosine": cosine, "shared": shared, "first_word": p * STEP}
 
         def search(data: bytes) -> list[dict]:
-            words, best, rest = words_of(data), {}, {}
+            words, best = words_of(data), {}
             listed = numbers(words, every)
             at, starts, found = passages(listed, len(ids))
             if len(at):
@@ -197,13 +197,13 @@ def text_search(items: list[tuple[int, list[bytes]]], ids: dict[bytes, int], idf
                 for row, i in zip(*np.nonzero(cosine >= COSINE), strict=True):
                     compare(words, i, int(found[row]), float(cosine[row, i]), best)
             for i, near in by_words(listed):
-                item_id, item = items[i]
+                item = items[i][1]
                 around = words[max(0, near[0] * STEP - len(item)):(near[-1] + 2) * STEP + len(item)]  # of all these passages
-                if item_id not in best and common_length(item, around) >= SHARED * len(item):
+                if common_length(item, around) >= SHARED * len(item):
                     for p in near:
                         row = np.searchsorted(found, p)
-                        compare(words, i, p, float(cosine[row, i]) if row < len(found) and found[row] == p else 0.0, rest)
-            return [*best.values(), *rest.values()]
+                        compare(words, i, p, float(cosine[row, i]) if row < len(found) and found[row] == p else 0.0, best)
+            return list(best.values())
         return search
     return build
 
@@ -212,15 +212,15 @@ def word_search(items: list[tuple[int, list[bytes]]], ids: dict[bytes, int]):
     """What lists the items and passages of a text where ``SHARED`` of an item's words may stand, whichever they are.
 
     No such passage is left out: one that lacks more of an item's looked-up words
-    than a paraphrase may drop can't hold enough words. Items whose words all
-    stand for them are left to the latent space. The search takes a text's words
-    as numbered by the first result, which continues ``ids``.
+    than a paraphrase may drop can't hold enough words. Items of one word, which
+    alone is no sign of an item, are left to the latent space. The search takes a
+    text's words as numbered by the first result, which continues ``ids``.
     """
     held = Counter(w for _, own in items for w in set(own))
     every, looked_up, need = dict(ids), [], np.full(len(items), np.inf)
     for i, (_, own) in enumerate(items):
         count, left = Counter(own), len(own)
-        if len(count) > ITEM_WORDS:
+        if len(count) > 1:
             for w in sorted(count, key=lambda w: (held[w], w)):
                 if left <= COMMON * len(own):
                     break

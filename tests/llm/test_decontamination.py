@@ -70,9 +70,20 @@ def test_items_without_the_words_that_stand_for_them(spark):
     assert sorted((r.doc_id, r.item_id, round(r.shared, 3)) for r in found) == [(1, 7, 0.667), (2, 7, 0.667)]
 
 
+def test_short_items_among_words_of_others(spark):
+    names = [[f"{a}{b}" for b in "abcdefgh"] for a in "klmnopqrst"]  # items and texts made up for the test
+    short, others = ["what", "is", "it", "called"], [w for own in names for w in own[::-1]]
+    items = spark.createDataFrame([(0, " ".join(short)), *((i, " ".join(own)) for i, own in enumerate(names, 1))], "item_id long, text string")
+    around = " ".join(others[:40] + short + others[40:])
+    docs = [(1, around), (2, " ".join(others)), (3, " ".join(short[:3] + ["x"] * 200 + [around])), *((i, " ".join(short[::-1])) for i in (4, 5, 6))]
+    found = dc.find_items(spark.createDataFrame(docs, "doc_id long, text string"), items).where("item_id = 0").collect()
+    assert sorted((r.doc_id, r.shared) for r in found) == [(1, 1.0), (3, 1.0)]
+
+
 def test_passages_with_enough_words_of_an_item():
     rng, words = random.Random(8), [b"%d" % i for i in range(40)]
     items = [(i, [words[int(40 * rng.random() ** 2)] for _ in range(rng.randint(9, 30))]) for i in range(20)]
+    items += [(20 + i, words[3 * i:4 * i + 2]) for i in range(7)]
     for _ in range(60):
         text = [rng.choice(words + [b"x"] * 80) for _ in range(rng.randint(0, 300))]
         every, search = dc.word_search(items, {})
@@ -80,7 +91,7 @@ def test_passages_with_enough_words_of_an_item():
         for i, (_, item) in enumerate(items):
             for p in range(-(-len(text) // dc.STEP)):
                 around = text[max(0, p * dc.STEP - len(item)):(p + 2) * dc.STEP + len(item)]
-                if len(set(item)) > dc.ITEM_WORDS and dc.common_length(item, around) >= dc.SHARED * len(item):
+                if len(set(item)) > 1 and dc.common_length(item, around) >= dc.SHARED * len(item):
                     assert (i, p) in listed
 
 
