@@ -46,6 +46,11 @@ def zone_visits(pings: DataFrame, zones: DataFrame, min_dwell: int = MIN_DWELL,
         pings.select("plate", "lat", "lon", "route", "ts_s", *([split_by] if split_by else [])),
         zones, halo,
     )
+    return visits_of_flagged(flagged, keys, min_dwell, max_gap)
+
+
+def visits_of_flagged(flagged: DataFrame, keys: list[str], min_dwell: int = MIN_DWELL, max_gap: int | None = None) -> DataFrame:
+    """The visits of ``zone_visits`` per group ``keys``, from pings flagged by ``pings_in_zone``."""
     runs = flagged_runs(flagged, keys, max_gap=max_gap)
     out = runs.select(
         *keys,
