@@ -96,8 +96,8 @@ def token_pieces(docs: DataFrame, key: str, text: str, vocabulary: str, capacity
         return pieces
 
     pieces = per_text(build, "array<struct<start:long,length:long,ids_crc32:long>>")
-    return (docs.select(F.col(key), pieces(F.col(text)).alias("pieces"))
-            .select(key, F.posexplode("pieces").alias("piece", "p")).select(key, "piece", "p.*"))
+    # Explodes the function's own result: for a named column Spark adds a filter on its size, which cuts every text a second time.
+    return docs.select(F.col(key), F.posexplode(pieces(F.col(text))).alias("piece", "p")).select(key, "piece", "p.*")
 
 
 def fullest(counts: dict[int, int], capacity: int) -> list[int]:

@@ -55,6 +55,12 @@ def test_pieces_hold_the_whole_tokenizers_ids(spark, small):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_each_text_is_cut_once(spark):
+    docs = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
+    pieces = packing.token_pieces(docs, "doc_id", "text", packing.read_vocabulary())
+    assert pieces._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_pieces_cover_sequences_without_gaps(spark, odd):
     rows = packing.packed_documents(spark, odd).collect()
     documents, sequences = {}, {}
